@@ -10,15 +10,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from profitlens import DEFAULT_WORD
 from profitlens.functions.measures import utc_day_start
-from profitlens.sources.tables import SourceFrames
+from profitlens.sources.scratch import fresh_work_path
+from profitlens.sources.tables import SourceFrames, load_sources
 from profitlens.streaming.lines import read_line_stream, stream_profit_lines
 
 DEFAULT_LATENESS = "7 days"
 
+DAILY_SCHEMA = T.StructType(
+    [
+        T.StructField("ship_day", T.DateType()),
+        T.StructField("s_nationkey", T.IntegerType()),
+        T.StructField("n_name", T.StringType()),
+        T.StructField("total_profit", T.DecimalType(38, 4)),
+        T.StructField("line_count", T.LongType()),
+    ]
+)
+
 
 def daily_profit(line_stream: DataFrame, sources: SourceFrames, word: str = DEFAULT_WORD, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Streaming daily profit: ship_day, s_nationkey, n_name, total_profit, line_count."""
@@ -40,9 +52,10 @@ def start_daily_profit(
     word: str = DEFAULT_WORD,
     lateness: str = DEFAULT_LATENESS,
     max_files_per_trigger: int | None = 1,
+    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Append each closed day to ``output_path`` as the landing folder's files arrive."""
-    stream = read_line_stream(spark, landing_folder, max_files_per_trigger=max_files_per_trigger)
+    stream = read_line_stream(spark, landing_folder, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger)
     return (
         daily_profit(stream, sources, word, lateness)
         .writeStream.format("parquet")
@@ -52,3 +65,25 @@ def start_daily_profit(
         .trigger(availableNow=True)
         .start()
     )
+
+
+def streaming_daily_profit_watermark(
+    spark: SparkSession,
+    folder: str,
+    word: str = DEFAULT_WORD,
+    lateness: str = DEFAULT_LATENESS,
+    work_path: str | None = None,
+) -> DataFrame:
+    """Stream the folder's order lines through the daily aggregate; return the closed days.
+
+    Days still open when the input ends (within ``lateness`` of the newest
+    ship day) are not yet emitted; later runs with the same ``work_path``
+    close them as newer lines arrive.
+    """
+    work = work_path or fresh_work_path(spark, "stream-daily")
+    query = start_daily_profit(
+        spark, folder, load_sources(spark, folder), f"{work}/days", f"{work}/checkpoint", word, lateness,
+        max_files_per_trigger=None, file_glob="order_lines.parquet",
+    )
+    query.awaitTermination()
+    return spark.read.schema(DAILY_SCHEMA).parquet(f"{work}/days")
