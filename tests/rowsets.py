@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB results as multisets of rows."""
+"""Comparing Spark results with DuckDB results as multisets of rows, and DuckDB views over Parquet folders."""
 
 from __future__ import annotations
 
