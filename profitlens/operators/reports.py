@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profitlens.functions.measures import calendar_month, calendar_year
+from profitlens.functions.measures import calendar_month, calendar_year, revenue
 
 NATION_YEAR = ("s_nationkey", "n_name", "order_year")
 
@@ -148,3 +148,18 @@ def approx_profit_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFra
         .agg(q.alias("_q"))
         .select("s_nationkey", "n_name", F.col("_q")[0].cast("double").alias("p50"), F.col("_q")[1].cast("double").alias("p90"))
     )
+
+
+def margin_ratio_by_nation_year(lines: DataFrame) -> DataFrame:
+    """Profit beside discounted revenue per nation-year, and their ratio as a double.
+
+    Only lines with a known profit count on both sides, so the ratio compares
+    like with like; it is NULL when that revenue is zero or absent.
+    """
+    known = F.col("profit_margin").isNotNull()
+    grouped = with_order_year(lines).groupBy(*NATION_YEAR).agg(
+        F.sum("profit_margin").alias("total_profit"),
+        F.sum(F.when(known, revenue())).alias("total_revenue"),
+    )
+    ratio = F.when(F.col("total_revenue") != 0, F.col("total_profit").cast("double") / F.col("total_revenue").cast("double"))
+    return grouped.select(*NATION_YEAR, "total_profit", F.col("total_revenue").cast("decimal(38,4)").alias("total_revenue"), ratio.alias("margin_ratio"))

@@ -11,8 +11,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from profitlens.operators.facts import join_lines, with_order_date, with_profit
+from profitlens.operators.strategy import choose_broadcast
 from profitlens.operators.supply import (
     matching_parts,
     offers_of_parts,
@@ -54,6 +56,23 @@ def profit_lines(src: SourceFrames, opts: ChainOptions) -> DataFrame:
     return with_profit(enriched_lines(src, opts))
 
 
+def distinct_copy_profit_lines(src: SourceFrames, opts: ChainOptions) -> DataFrame:
+    """Profit lines in which exact copies of order lines and of order headers count once.
+
+    Only lines whose (part, supplier) pair is in the dimension are deduplicated:
+    a semi-join (broadcast when the measured pairs fit) keeps them first, so
+    the full line table is never shuffled for the deduplication. Offers keep
+    their copies, as in the report.
+    """
+    dim = dimension_of(src, opts)
+    pairs = dim.select(F.col("p_partkey").alias("_pk"), F.col("ps_suppkey").alias("_sk")).distinct()
+    pairs_side, _ = choose_broadcast(pairs, opts.strategy)
+    on = (F.col("l_partkey") == F.col("_pk")) & (F.col("l_suppkey") == F.col("_sk"))
+    lines = src.lineitem.join(pairs_side, on, "left_semi").dropDuplicates()
+    matched = join_lines(dim, lines, opts.strategy, opts.line_columns)
+    return with_profit(with_order_date(matched, src.orders.dropDuplicates(), opts.line_columns))
+
+
 def word_profit_lines(src: SourceFrames, words: Sequence[str], strategy: str = "auto") -> DataFrame:
     """Profit lines for several words in one plan, tagged with ``word``."""
     dim = word_supply_dimension(src.part, src.partsupp, src.supplier, src.nation, words)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profitlens import DEFAULT_WORD
 from profitlens.operators import analytics, audits, reports, sampling
-from profitlens.plans.chain import ChainOptions, profit_lines, word_profit_lines
+from profitlens.plans.chain import ChainOptions, distinct_copy_profit_lines, profit_lines, word_profit_lines
 from profitlens.sources.tables import SourceLocation, load_sources
 
 
@@ -25,6 +25,17 @@ def profit_by_nation_year(spark: SparkSession, source: SourceLocation | str, wor
     return reports.profit_by_nation_year(_lines(spark, source, word, strategy=strategy))
 
 
+def profit_by_nation_year_deduplicated(spark: SparkSession, source: SourceLocation | str, word: str = DEFAULT_WORD) -> DataFrame:
+    """The report with exact re-delivered copies of order lines and order headers counted once."""
+    lines = distinct_copy_profit_lines(load_sources(spark, source), ChainOptions(word=word))
+    return reports.profit_by_nation_year(lines)
+
+
+def profit_margin_ratio_by_nation_year(spark: SparkSession, source: SourceLocation | str, word: str = DEFAULT_WORD) -> DataFrame:
+    """Profit, discounted revenue and their ratio per supplier nation and order year."""
+    return reports.margin_ratio_by_nation_year(_lines(spark, source, word))
+
+
 def profit_by_nation_year_sorted(spark: SparkSession, source: SourceLocation | str, word: str = DEFAULT_WORD) -> DataFrame:
     """The report in presentation order: nation name, newest year first, nation key."""
     return analytics.presentation_order(profit_by_nation_year(spark, source, word))

@@ -125,3 +125,17 @@ def test_year_over_year_uses_the_previous_calendar_year(spark, edge_dir):
     assert got[(0, 1995)] == (None, None)
     assert got[(1, 1996)] == (None, None)
     assert (1, None) not in got
+
+
+def test_deduplicated_report_counts_a_copied_line_once(spark, edge_dir):
+    got = {(r.s_nationkey, r.order_year): r.total_profit for r in profit_reports.profit_by_nation_year_deduplicated(spark, edge_dir).collect()}
+    assert got[(0, 1995)] == Decimal("80.0000")
+    assert got[(3, 1995)] == Decimal("15.0000")  # offers keep their copies
+
+
+def test_margin_ratio_uses_only_lines_with_a_known_profit(spark, edge_dir):
+    got = {(r.s_nationkey, r.order_year): (r.total_profit, r.total_revenue, r.margin_ratio)
+           for r in profit_reports.profit_margin_ratio_by_nation_year(spark, edge_dir).collect()}
+    assert got[(0, 1995)] == (Decimal("160.0000"), Decimal("180.0000"), 160 / 180)
+    assert got[(1, 1995)] == (None, None, None)
+    assert got[(2, 1995)][2] is None  # full discount: zero revenue
