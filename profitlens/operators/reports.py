@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profitlens.functions.measures import calendar_month, calendar_year, revenue
+from profitlens.functions.measures import calendar_month, calendar_year, revenue, whole_days_between
 
 NATION_YEAR = ("s_nationkey", "n_name", "order_year")
 
@@ -163,3 +163,35 @@ def margin_ratio_by_nation_year(lines: DataFrame) -> DataFrame:
     )
     ratio = F.when(F.col("total_revenue") != 0, F.col("total_profit").cast("double") / F.col("total_revenue").cast("double"))
     return grouped.select(*NATION_YEAR, "total_profit", F.col("total_revenue").cast("decimal(38,4)").alias("total_revenue"), ratio.alias("margin_ratio"))
+
+
+def late_line_report_changes(lines: DataFrame, days: int = 7) -> DataFrame:
+    """Nation-years whose report total differs once late-arriving lines count.
+
+    A line is late when it reached the platform more than ``days`` whole days
+    after midnight UTC of its ship date; a line with an unknown ship or arrival
+    time is not late. The report over on-time lines only is compared with the
+    full report. One aggregate computes both totals per nation-year, so lines
+    are read and shuffled once and a partial step runs before the shuffle.
+
+    Returns the nation-year, ``on_time_total`` (NULL when the group has no
+    on-time line, or only NULL profits), ``total_profit``, ``late_profit`` (the
+    late lines' sum), ``late_lines`` and ``status``: ``added`` for a group
+    made only of late lines, ``changed`` for a group whose total differs.
+    """
+    late = F.coalesce(whole_days_between("l_shipdate", "l_ingested_at") > F.lit(days), F.lit(False))
+    grouped = with_order_year(lines).groupBy(*NATION_YEAR).agg(
+        F.sum(F.when(~late, F.col("profit_margin"))).alias("on_time_total"),
+        F.sum("profit_margin").alias("total_profit"),
+        F.sum(F.when(late, F.col("profit_margin"))).alias("late_profit"),
+        F.count_if(late).alias("late_lines"),
+        F.count_if(~late).alias("_on_time_lines"),
+    )
+    status = F.when(F.col("_on_time_lines") == 0, F.lit("added")).when(
+        ~F.col("on_time_total").eqNullSafe(F.col("total_profit")), F.lit("changed")
+    )
+    return (
+        grouped.withColumn("status", status)
+        .where(F.col("status").isNotNull())
+        .select(*NATION_YEAR, "on_time_total", "total_profit", "late_profit", F.col("late_lines").cast("long"), "status")
+    )

@@ -178,3 +178,9 @@ def report_preview(spark: SparkSession, source: SourceLocation | str, word: str
     preview = analytics.presentation_order(profit_by_nation_year(spark, source, word)).limit(rows)
     preview.show(rows, truncate=False)
     return preview
+
+
+def profit_late_arrival_changes(spark: SparkSession, source: SourceLocation | str, word: str = DEFAULT_WORD, days: int = 7) -> DataFrame:
+    """Nation-years whose total changes when lines that arrived more than ``days`` days late count."""
+    lines = _lines(spark, source, word, line_columns=("l_shipdate", "l_ingested_at"))
+    return reports.late_line_report_changes(lines, days)
