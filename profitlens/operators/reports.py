@@ -195,3 +195,33 @@ def late_line_report_changes(lines: DataFrame, days: int = 7) -> DataFrame:
         .where(F.col("status").isNotNull())
         .select(*NATION_YEAR, "on_time_total", "total_profit", "late_profit", F.col("late_lines").cast("long"), "status")
     )
+
+
+def report_changes(
+    before: DataFrame, after: DataFrame, keys: Sequence[str] = NATION_YEAR, value: str = "total_profit"
+) -> DataFrame:
+    """Rows added, removed or changed in ``value`` between two versions of a report.
+
+    Keys match NULL to NULL, so a NULL-year group compares with itself. Each
+    version must hold one row per key. One full outer join on the keys, so
+    large reports are shuffled rather than gathered; unchanged rows are left out.
+    Returns the keys, ``before_<value>``, ``after_<value>`` and ``status``
+    (``added``, ``removed`` or ``changed``).
+    """
+    old = before.select(*keys, F.col(value).alias(f"before_{value}"), F.lit(True).alias("_in_before"))
+    new = after.select(
+        *[F.col(k).alias(f"_after_{k}") for k in keys], F.col(value).alias(f"after_{value}"), F.lit(True).alias("_in_after")
+    )
+    on = [F.col(k).eqNullSafe(F.col(f"_after_{k}")) for k in keys]
+    joined = old.join(new, on, "full_outer")
+    status = (
+        F.when(F.col("_in_before").isNull(), F.lit("added"))
+        .when(F.col("_in_after").isNull(), F.lit("removed"))
+        .when(~F.col(f"before_{value}").eqNullSafe(F.col(f"after_{value}")), F.lit("changed"))
+    )
+    key_cols = [F.when(F.col("_in_before").isNull(), F.col(f"_after_{k}")).otherwise(F.col(k)).alias(k) for k in keys]
+    return (
+        joined.withColumn("status", status)
+        .where(F.col("status").isNotNull())
+        .select(*key_cols, f"before_{value}", f"after_{value}", "status")
+    )

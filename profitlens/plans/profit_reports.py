@@ -184,3 +184,14 @@ def profit_late_arrival_changes(spark: SparkSession, source: SourceLocation | st
     """Nation-years whose total changes when lines that arrived more than ``days`` days late count."""
     lines = _lines(spark, source, word, line_columns=("l_shipdate", "l_ingested_at"))
     return reports.late_line_report_changes(lines, days)
+
+
+def profit_copy_inflation(spark: SparkSession, source: SourceLocation | str, word: str = DEFAULT_WORD) -> DataFrame:
+    """Nation-years whose total differs once exact re-delivered copies of lines and orders count once.
+
+    ``before_total_profit`` is the deduplicated total, ``after_total_profit``
+    the report's; ``status`` is ``changed``, or ``added`` / ``removed`` for a
+    group present in only one of them.
+    """
+    deduplicated = profit_by_nation_year_deduplicated(spark, source, word)
+    return reports.report_changes(deduplicated, profit_by_nation_year(spark, source, word))

@@ -1,4 +1,4 @@
-"""Report changes caused by late-arriving lines, on hand-made profit lines.
+"""Changes between versions of the report, on hand-made rows.
 
 Every value is made up for the test.
 """
@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from profitlens.operators.reports import late_line_report_changes
+from profitlens.operators.reports import late_line_report_changes, report_changes
 
 D = Decimal
 SHIP = dt.date(1996, 3, 1)
@@ -52,3 +52,46 @@ def test_a_longer_allowance_makes_the_line_on_time(spark):
     data = [(0, "ALPHA", dt.date(1996, 5, 1), D("5"), SHIP, LATE)]
     assert late_line_report_changes(lines(spark, data), days=8).count() == 0
     assert late_line_report_changes(lines(spark, data), days=7).count() == 1
+
+
+REPORT = "s_nationkey int, n_name string, order_year int, total_profit decimal(38,4)"
+
+
+def test_report_changes_lists_added_removed_and_changed_rows(spark):
+    before = spark.createDataFrame(
+        [
+            (0, "ALPHA", 1996, D("1.0000")),   # unchanged
+            (0, "ALPHA", 1997, D("2.0000")),   # changed
+            (0, "ALPHA", None, D("3.0000")),   # NULL year, unchanged: NULL keys match
+            (1, "BETA", 1996, None),           # NULL -> 5 is a change
+            (2, "GAMMA", 1996, D("4.0000")),   # removed
+            (3, "DELTA", 1996, None),          # NULL -> NULL is no change
+        ],
+        REPORT,
+    )
+    after = spark.createDataFrame(
+        [
+            (0, "ALPHA", 1996, D("1.0000")),
+            (0, "ALPHA", 1997, D("2.5000")),
+            (0, "ALPHA", None, D("3.0000")),
+            (1, "BETA", 1996, D("5.0000")),
+            (3, "DELTA", 1996, None),
+            (4, "EPSILON", None, D("6.0000")),  # added, with a NULL year
+        ],
+        REPORT,
+    )
+    got = sorted((tuple(r) for r in report_changes(before, after).collect()), key=repr)
+    assert got == sorted(
+        [
+            (0, "ALPHA", 1997, D("2.0000"), D("2.5000"), "changed"),
+            (1, "BETA", 1996, None, D("5.0000"), "changed"),
+            (2, "GAMMA", 1996, D("4.0000"), None, "removed"),
+            (4, "EPSILON", None, None, D("6.0000"), "added"),
+        ],
+        key=repr,
+    )
+
+
+def test_identical_reports_have_no_changes(spark):
+    report = spark.createDataFrame([(0, "ALPHA", None, None), (1, "BETA", 1996, D("1.0000"))], REPORT)
+    assert report_changes(report, report).count() == 0
