@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profitlens.functions.measures import name_contains, whole_days_between
-from profitlens.operators.strategy import broadcast_limit, measure_frame
+from profitlens.operators.strategy import broadcast_limit, fits_within
 
 LINE_IDENTITY = ("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber")
 
@@ -34,8 +34,7 @@ def duplicate_rows(df: DataFrame, report_columns: Sequence[str]) -> DataFrame:
     candidates = (
         hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_row_hash")
     )
-    limit = broadcast_limit(df.sparkSession)
-    if limit > 0 and measure_frame(candidates).bytes <= limit:
+    if fits_within(candidates, broadcast_limit(df.sparkSession)):
         rows = hashed.join(F.broadcast(candidates), "_row_hash", "left_semi").drop("_row_hash")
     else:
         rows = df

@@ -3,10 +3,12 @@
 Broadcasting a side of a join avoids shuffling the other, large side, but only
 pays when the broadcast side is small. Spark's static estimate is useless for
 a side that is itself the result of joins (it multiplies the inputs' sizes),
-so before broadcasting such a side we measure it with one aggregate job: the
-exact row count and an upper bound of its rows' in-memory size. Only a side
-whose measured size is within the session's broadcast threshold is broadcast;
-any other is joined by a shuffle, where adaptive execution splits skewed keys.
+so before broadcasting such a side we measure an upper bound of its rows'
+in-memory size. The check reads the side's partitions a few at a time and
+stops as soon as the bound passes the threshold, so a side far too large to
+broadcast costs a handful of tasks rather than a full pass. Only a side whose
+size is within the session's broadcast threshold is broadcast; any other is
+joined by a shuffle, where adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
@@ -58,24 +60,49 @@ def _variable_bytes(field: T.StructField) -> Column | None:
     return None
 
 
-def measure_frame(df: DataFrame) -> FrameSize:
-    """Measure a DataFrame with one aggregate job (partial sums per task, one merge)."""
+def _row_bytes(df: DataFrame) -> tuple[int, Column]:
+    """Fixed bytes per row and an expression for each row's variable-length bytes."""
     fields = df.schema.fields
     fixed = 8 * (len(fields) + (len(fields) + 63) // 64) + 16  # field slots, null bits, hash entry
     variable = [v for v in (_variable_bytes(f) for f in fields) if v is not None]
-    var_sum = F.sum(reduce(lambda a, b: a + b, variable)) if variable else F.lit(0)
-    row = df.agg(F.count(F.lit(1)).alias("n"), var_sum.alias("v")).first()
+    return fixed, reduce(lambda a, b: a + b, variable) if variable else F.lit(0)
+
+
+def measure_frame(df: DataFrame) -> FrameSize:
+    """Measure a whole DataFrame with one aggregate job (partial sums per task, one merge)."""
+    fixed, variable = _row_bytes(df)
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(variable).alias("v")).first()
     rows = int(row["n"])
     return FrameSize(rows=rows, bytes=rows * fixed + int(row["v"] or 0))
 
 
+def fits_within(df: DataFrame, limit: int) -> bool:
+    """Whether the upper bound of the frame's in-memory bytes is at most ``limit``.
+
+    Every row takes at least the fixed bytes, so a frame within the limit has
+    at most ``limit // fixed`` rows. Spark's incremental ``take`` reads one
+    partition, then four times as many, and so on, until it has that many rows
+    plus one or has read every partition. Only one number per row reaches the
+    driver, and never more rows than a broadcast of the frame would hold. A
+    frame too large to broadcast is rejected after its first few partitions.
+    """
+    if limit <= 0:
+        return False
+    fixed, variable = _row_bytes(df)
+    max_rows = limit // fixed
+    rows = df.select(variable.cast("long").alias("v")).take(max_rows + 1)
+    if len(rows) > max_rows:
+        return False
+    return len(rows) * fixed + sum(r["v"] or 0 for r in rows) <= limit
+
+
 def choose_broadcast(
     small: DataFrame, strategy: str = "auto", limit: int | None = None
 ) -> tuple[DataFrame, str]:
     """Return the side to join with and the strategy taken.
 
     ``broadcast`` trusts the caller; ``shuffle`` forbids broadcasting; ``auto``
-    broadcasts only after measuring the side within ``limit`` (default: the
+    broadcasts only after checking the side's size is within ``limit`` (default: the
     session's broadcast threshold) and otherwise leaves the join to the planner.
     """
     if strategy not in FACT_JOIN_STRATEGIES:
@@ -85,7 +112,7 @@ def choose_broadcast(
     if strategy == "shuffle":
         return small.hint("merge"), "shuffle"
     cap = broadcast_limit(small.sparkSession) if limit is None else limit
-    if cap > 0 and measure_frame(small).bytes <= cap:
+    if fits_within(small, cap):
         return F.broadcast(small), "broadcast"
     return small, "planner"
 

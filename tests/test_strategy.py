@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from profitlens.operators.audits import duplicate_rows
-from profitlens.operators.strategy import choose_broadcast, measure_frame, parse_bytes, top_k_per_group
+from profitlens.operators.strategy import choose_broadcast, fits_within, measure_frame, parse_bytes, top_k_per_group
 
 
 def test_parse_bytes():
@@ -32,6 +32,30 @@ def test_measure_frame_counts_rows_and_bounds_bytes(spark):
     assert size.bytes >= 3 * 16 + 8 + 24
 
 
+def test_fits_within_agrees_with_the_full_measurement(spark):
+    df = spark.createDataFrame([(i, None if i % 3 == 0 else "x" * (i % 29)) for i in range(500)], "k bigint, s string")
+    exact = measure_frame(df).bytes
+    for limit in (0, 16, exact - 1, exact, exact + 1, 10 * exact):
+        assert fits_within(df.repartition(7), limit) == (0 < limit and exact <= limit)
+
+
+def test_fits_within_rejects_a_large_frame_after_a_few_partitions(spark):
+    sc = spark.sparkContext
+    big = spark.range(0, 2_000_000, 1, 200)
+    sc.setJobGroup("size-check", "bounded size check")
+    try:
+        assert not fits_within(big, 1 << 16)
+    finally:
+        sc.setJobGroup("", "")
+    tracker = sc.statusTracker()
+    tasks = 0
+    for job_id in tracker.getJobIdsForGroup("size-check"):
+        for stage_id in tracker.getJobInfo(job_id).stageIds:
+            info = tracker.getStageInfo(stage_id)
+            tasks += info.numTasks if info else 0
+    assert 0 < tasks < 20
+
+
 def test_auto_broadcasts_only_within_the_limit(spark):
     small = spark.range(10).withColumnRenamed("id", "k")
     _, taken = choose_broadcast(small, "auto", limit=1 << 20)
