@@ -5,7 +5,7 @@ Run as ``run_profit_job(spark, JobSettings(...))``. The job:
 1. rejects empty or non-string settings before touching any data;
 2. checks that every source table and column it needs exists (schemas only);
 3. reads the six sources by name from the source namespace;
-4. optionally keeps the sources in memory and prints each one's row count;
+4. optionally keeps the sources' needed columns in memory and prints each one's row count;
 5. builds the report and overwrites the target table with it, as one file;
 6. prints up to 20 rows read back from the stored table, so the report is
    computed once;
@@ -31,7 +31,7 @@ from profitlens.plans.publish import materialize, stored_layout, write_report
 from profitlens.plans.profit_reports import profit_by_nation_year as report_at
 from profitlens.sources.checks import require_source_columns, source_row_counts
 from profitlens.sources.scratch import fresh_work_path
-from profitlens.sources.tables import SourceFrames, SourceLocation, load_sources
+from profitlens.sources.tables import JOB_COLUMNS, SourceFrames, SourceLocation, load_sources
 
 DEFAULT_TARGET = "profit_margin_by_nation_and_year"
 
@@ -65,10 +65,13 @@ class JobSettings:
 
 
 def keep_in_memory(sources: SourceFrames) -> SourceFrames:
-    """Mark every source to be kept (memory, spilling to disk) at its first use."""
-    for _, frame in sources.job_items():
-        frame.persist(StorageLevel.MEMORY_AND_DISK)
-    return sources
+    """The sources narrowed to the columns the job reads, each kept (memory, spilling to disk) at first use.
+
+    Only the report's columns are kept, so the copies of the order lines hold
+    six of their columns rather than every stored one; row counts are the same.
+    """
+    kept = {name: frame.select(*JOB_COLUMNS[name]).persist(StorageLevel.MEMORY_AND_DISK) for name, frame in sources.job_items()}
+    return sources.replace(**kept)
 
 
 def release(sources: SourceFrames) -> None:
@@ -93,7 +96,7 @@ def run_profit_job(spark: SparkSession, settings: JobSettings, diagnostics: bool
     require_source_columns(spark, location)
     sources = load_sources(spark, location)
     if diagnostics:
-        keep_in_memory(sources)
+        sources = keep_in_memory(sources)
     try:
         if diagnostics:
             print_row_counts(sources)

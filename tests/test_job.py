@@ -69,6 +69,24 @@ def job_roles():
     return {"lineitem", "orders", "part", "supplier", "nation", "partsupp"}
 
 
+def test_kept_sources_hold_only_the_job_columns_and_serve_the_report(spark, edge_dir):
+    from profitlens.operators.reports import profit_by_nation_year as report_of
+    from profitlens.plans.chain import ChainOptions, profit_lines
+    from profitlens.sources.tables import JOB_COLUMNS, load_sources
+
+    kept = job.keep_in_memory(load_sources(spark, edge_dir))
+    try:
+        for name, frame in kept.job_items():
+            assert tuple(frame.columns) == JOB_COLUMNS[name]
+            assert frame.storageLevel.useMemory and frame.storageLevel.useDisk
+        report = report_of(profit_lines(kept, ChainOptions()))
+        assert "InMemoryRelation" in report._jdf.queryExecution().optimizedPlan().toString()
+        assert rows(report) == sorted(EXPECTED_REPORT, key=repr)
+    finally:
+        job.release(kept)
+    assert no_cached_data(spark)
+
+
 def test_cached_report_equals_uncached_and_nothing_stays_cached(spark, edge_dir):
     cached = job.profit_report_cached(spark, edge_dir)
     assert rows(cached) == sorted(EXPECTED_REPORT, key=repr)
