@@ -28,6 +28,8 @@ from profitlens.llm.words import find_words, mixed, shingles, slices, utf8
 
 #: Fragments in which overlaps are counted.
 OVERLAP_FRAGMENTS = 8
+#: Two to this power is the number of places in which the shingles of a set are counted to bound an overlap.
+BOUND_BITS = 5
 #: Other orders of the shingles that are tried for a set with many empty fragments.
 ORDERS = 6
 
@@ -166,8 +168,9 @@ def _first_pairs(company: DataFrame) -> DataFrame:
 def _remaining_pairs(company: DataFrame, labels: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """The pairs that share a fragment, may be alike, and lie in different groups so far.
 
-    A shingle that no other of these documents has is in no overlap. That bounds
-    the overlap of a pair from above, and most documents then have no partner left.
+    A shingle that no other of these documents has is in no overlap. The lesser
+    count of the others, place by place in the shingles' order, bounds the overlap
+    of a pair from above, and few pairs of a large group then remain to be tested.
     """
     per_fragment = Window.partitionBy("signature")
     grouped = (
@@ -179,31 +182,32 @@ def _remaining_pairs(company: DataFrame, labels: DataFrame, fragments: DataFrame
     )
     grouped = stored(grouped, "apart")
     open_ids = grouped.select("doc_id").distinct()
-    alone = (
-        fragments.join(open_ids, "doc_id", "left_semi")
-        .select("doc_id", F.explode("grams").alias("gram"))
-        .groupBy("gram")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
-        .where("holders = 1")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("alone"))
+    grams = fragments.join(open_ids, "doc_id", "left_semi").select("doc_id", F.explode("grams").alias("gram"))
+    place = F.shiftrightunsigned("gram", 64 - BOUND_BITS)
+    alone = grams.groupBy("gram").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+    counts = grams.select("doc_id", place.alias("place"), F.lit(1).alias("n")).union(
+        alone.where("holders = 1").select("doc_id", place, F.lit(-1))
     )
-    able = (
-        grouped.join(alone, "doc_id", "left")
-        .withColumn("able", F.expr("n_shingles - coalesce(alone, 0)"))
-        .where(F.expr(f"100 * able >= {percent} * n_shingles"))
+    places = [f"place_{i}" for i in range(1 << BOUND_BITS)]
+    held = [F.coalesce(F.sum(F.when(F.col("place") == i, F.col("n"))), F.lit(0)) for i in range(len(places))]
+    common = counts.groupBy("doc_id").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("able"),
+        *[total.alias(name) for total, name in zip(held, places, strict=True)],
     )
+    able = grouped.join(common, "doc_id").where(F.expr(f"100 * able >= {percent} * n_shingles"))
     sizes = able.groupBy("signature", "label").agg(F.count("*").alias("members"))
     largest = sizes.groupBy("signature").agg(F.max(F.struct("members", "label")).alias("largest"), F.count("*").alias("n"))
     able = able.join(largest.where("n > 1"), "signature").select(
-        "signature", "doc_id", "label", "n_shingles", "able", (F.col("label") != F.col("largest.label")).alias("outside")
+        "signature", "doc_id", "label", "n_shingles", "able", *places, (F.col("label") != F.col("largest.label")).alias("outside")
     )
     able = stored(able, "apart")
     x, y = able.where("outside").alias("x"), able.alias("y")
+    most = " + ".join(f"least(x.{place}, y.{place})" for place in places)
     may_link = (
         (F.col("x.signature") == F.col("y.signature"))
         & (F.col("x.label") != F.col("y.label"))
         & F.expr(f"{100 + percent} * least(x.able, y.able) >= {percent} * (x.n_shingles + y.n_shingles)")
+        & F.expr(f"{100 + percent} * ({most}) >= {percent} * (x.n_shingles + y.n_shingles)")
     )
     return (
         x.join(y, may_link)
