@@ -39,7 +39,7 @@ def parsed_turns(formatted: Column) -> Column:
 
     def turn(part: Column) -> Column:
         role = F.replace(F.substring_index(part, "\n", 1), F.lit(ROLE_BREAK), F.lit("\n"))
-        text = F.when(F.contains(part, F.lit("\n")), F.expr("''")).otherwise(F.lit(None))
+        text = F.when(F.contains(part, F.lit("\n")), F.lit("")).otherwise(F.lit(None))
         text = F.concat(text, F.regexp_replace(part, r"^[^\n]*\n", ""))
         return F.struct(_unescaped(role).alias("role"), _unescaped(text).alias("text"))
 

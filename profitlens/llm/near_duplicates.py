@@ -82,10 +82,16 @@ def set_signatures(grams: np.ndarray, percent: int) -> list[np.ndarray]:
     return found
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     for batch in slices(batches):
         grams, first = shingles(find_words(*utf8(batch.column("text")), lower=True), width)
-        yield batch, [np.unique(grams[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
+        yield batch, [_distinct(grams[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
 
 
 def _lists(values: list[np.ndarray]) -> pa.Array:

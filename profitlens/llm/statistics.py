@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from profitlens.llm.words import find_words, hashed_spans, mixed, shingles, slices, utf8
+from profitlens.llm.words import find_words, hashed_spans, mixed, positions, shingles, slices, utf8
 
 COUNTS = (
     "n_words",
@@ -74,8 +74,7 @@ def text_counts(column: pa.Array) -> dict[str, np.ndarray]:
     repeated = position[_repeats(grams, gram_owner)[1]]
     cover = np.bincount(repeated, minlength=len(owner) + 3) - np.bincount(repeated + 3, minlength=len(owner) + 3)
 
-    line_starts = np.union1d(offsets[:-1], np.flatnonzero(data == 10) + 1)
-    line_starts = line_starts[line_starts < len(data)]
+    line_starts = positions(len(data), offsets, np.flatnonzero(data == 10) + 1)
     line_ends = np.append(line_starts[1:], len(data))
     line_ends = line_ends - ((data[line_ends - 1] == 10) if len(data) else 0)
     filled = np.searchsorted(words.starts, line_ends) > np.searchsorted(words.starts, line_starts)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 #: Texts are worked on in slices of about this many bytes; a longer text is a slice of its own.
 SLICE_BYTES = 1 << 20
 
-_BASE = 0x9E3779B97F4A7C15
+BASE = 0x9E3779B97F4A7C15
 _POSITION = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], np.uint64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -42,7 +42,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power_table(base: int, size: int) -> np.ndarray:
+def power_table(base: int, size: int) -> np.ndarray:
+    """The powers of ``base`` from 0 on, ``size`` of them at least, modulo 2 to the 64."""
     if base not in _powers or len(_powers[base]) < size:
         table = np.full(max(size, SLICE_BYTES + 1), base, np.uint64)
         table[0] = 1
@@ -75,11 +76,19 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
 def hashed_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A fingerprint of the bytes of each span, the same wherever the span lies."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, len(data))[: len(data)], out=sums[1:])
-    inverse = _power_table(pow(_BASE, -1, 1 << 64), len(data) + 1)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power_table(BASE, len(data))[: len(data)], out=sums[1:])
+    inverse = power_table(pow(BASE, -1, 1 << 64), len(data) + 1)
     return mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def positions(size: int, *some: np.ndarray) -> np.ndarray:
+    """The different positions below ``size`` among several arrays of them, ascending."""
+    held = np.zeros(size + 1, bool)
+    for each in some:
+        held[each] = True
+    return np.flatnonzero(held[:-1])
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
     """The words of all texts; ``lower`` folds A-Z first."""
     if lower:
