@@ -5,13 +5,13 @@ Run as ``run_profit_job(spark, JobSettings(...))``. The job:
 1. rejects empty or non-string settings before touching any data;
 2. checks that every source table and column it needs exists (schemas only);
 3. reads the six sources by name from the source namespace;
-4. optionally keeps the sources' needed columns in memory and prints each one's row count;
+4. optionally keeps the whole sources in memory and prints each one's row count;
 5. builds the report and overwrites the target table with it, as one file;
 6. prints up to 20 rows read back from the stored table, so the report is
    computed once;
 7. releases anything it kept in memory.
 
-An overwrite replaces every earlier file of the target, so a run that stopped
+The table turns to the new report once that is complete, so a run that stopped
 at any point is repaired by running again, and a finished run is idempotent.
 """
 
@@ -21,17 +21,18 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from profitlens import DEFAULT_WORD
 from profitlens.operators.reports import profit_by_nation_year
 from profitlens.operators.strategy import FACT_JOIN_STRATEGIES
 from profitlens.plans.chain import ChainOptions, profit_lines
 from profitlens.plans.inputs import publish_folder
-from profitlens.plans.publish import materialize, stored_layout, write_report
+from profitlens.plans.publish import materialize, stored_layout, table_format, write_report, write_report_files
 from profitlens.plans.profit_reports import profit_by_nation_year as report_at
 from profitlens.sources.checks import require_source_columns, source_row_counts
 from profitlens.sources.scratch import fresh_work_path
-from profitlens.sources.tables import JOB_COLUMNS, SourceFrames, SourceLocation, load_sources
+from profitlens.sources.tables import SourceFrames, SourceLocation, load_sources
 
 DEFAULT_TARGET = "profit_margin_by_nation_and_year"
 
@@ -49,7 +50,7 @@ class JobSettings:
     word: str = DEFAULT_WORD
     target_table: str = DEFAULT_TARGET
     target_path: str | None = None
-    output_format: str = "parquet"
+    output_format: str | None = None
     fact_join: str = "auto"
     preview_rows: int = 20
 
@@ -57,7 +58,8 @@ class JobSettings:
         _non_empty("source_namespace", self.source_namespace)
         _non_empty("word", self.word)
         _non_empty("target_table", self.target_table)
-        _non_empty("output_format", self.output_format)
+        if self.output_format is not None:
+            _non_empty("output_format", self.output_format)
         if self.target_path is not None:
             _non_empty("target_path", self.target_path)
         if self.fact_join not in FACT_JOIN_STRATEGIES:
@@ -65,12 +67,8 @@ class JobSettings:
 
 
 def keep_in_memory(sources: SourceFrames) -> SourceFrames:
-    """The sources narrowed to the columns the job reads, each kept (memory, spilling to disk) at first use.
-
-    Only the report's columns are kept, so the copies of the order lines hold
-    six of their columns rather than every stored one; row counts are the same.
-    """
-    kept = {name: frame.select(*JOB_COLUMNS[name]).persist(StorageLevel.MEMORY_AND_DISK) for name, frame in sources.job_items()}
+    """The six whole sources, each kept (memory, spilling to disk) at first use."""
+    kept = {name: frame.persist(StorageLevel.MEMORY_AND_DISK) for name, frame in sources.job_items()}
     return sources.replace(**kept)
 
 
@@ -127,16 +125,26 @@ def profit_job_diagnostics(spark: SparkSession, folder: str, word: str = DEFAULT
     return run_profit_job(spark, _run_settings(spark, folder, word, "profit-job-diag"), diagnostics=True)
 
 
-def profit_job_rerun(spark: SparkSession, folder: str, word: str = DEFAULT_WORD, runs: int = 2) -> DataFrame:
-    """Run the job ``runs`` times into the same table; the last run's table is returned.
+def profit_job_rerun(spark: SparkSession, folder: str, word: str = DEFAULT_WORD) -> DataFrame:
+    """Run the job after a run that stopped between its write and the table's turn to it; return the table.
 
-    Every run overwrites the target wholly, so repeated runs leave exactly one report.
+    The stopped run leaves its files behind, as a killed one would.
     """
     settings = _run_settings(spark, folder, word, "profit-job-rerun")
-    stored = None
-    for _ in range(max(runs, 1)):
-        stored = run_profit_job(spark, settings)
-    return stored
+    write_report_files(report_at(spark, SourceLocation(settings.source_namespace), word), settings.target_table, settings.target_path)
+    return run_profit_job(spark, settings)
+
+
+def sink_default_format(spark: SparkSession, source: SourceLocation | str, word: str = DEFAULT_WORD) -> DataFrame:
+    """Store the report without naming a format while the session's default is ORC; return it with ``table_format``."""
+    table, path = _scratch_table(spark, "sink-default")
+    before = spark.conf.get("spark.sql.sources.default")
+    spark.conf.set("spark.sql.sources.default", "orc")
+    try:
+        write_report(report_at(spark, source, word), table, path)
+    finally:
+        spark.conf.set("spark.sql.sources.default", before)
+    return spark.table(table).withColumn("table_format", F.lit(table_format(spark, table)))
 
 
 def profit_report_cached(spark: SparkSession, source: SourceLocation | str, word: str = DEFAULT_WORD) -> DataFrame:

@@ -8,29 +8,65 @@ aggregation still run in parallel and only the final few rows meet in one task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from profitlens.sources.scratch import fresh_work_path
 
 
-def write_report(
-    report: DataFrame,
-    table: str,
-    path: str | None = None,
-    output_format: str = "parquet",
-) -> None:
+#: Formats that keep plain files. Others have a log of their own, and replace a table in one step.
+FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
+
+
+def write_report_files(report: DataFrame, table: str, path: str | None = None, output_format: str | None = None) -> str:
+    """Write ``report`` as one file to a new folder for ``table``; return the folder. The table is left as it is.
+
+    The folder lies under ``path``, or else beside the tables of the table's database.
+    """
+    spark = report.sparkSession
+    if path is None:
+        database = table.rpartition(".")[0] or spark.catalog.currentDatabase()
+        path = f"{spark.catalog.getDatabase(database).locationUri}/{table.rpartition('.')[2]}-files"
+    folder = f"{path.rstrip('/')}/report-{uuid.uuid4().hex}"
+    writer = report.coalesce(1).write
+    (writer.format(output_format) if output_format else writer).save(folder)
+    return folder
+
+
+def write_report(report: DataFrame, table: str, path: str | None = None, output_format: str | None = None) -> None:
     """Create ``table`` or replace it wholly (rows and schema) with ``report`` as one file.
 
-    With ``path`` the table is external and its files live there; a rerun
-    overwrites every earlier file at that path. An empty report leaves an
-    existing, empty table with the report's schema.
+    Without ``output_format`` the session's default format is used. Plain files go to
+    a new folder first, and the table is pointed at it once they are complete. So a
+    run that stops on the way leaves the old report in place, the next run is
+    not hindered by what it left, and readers find one report or the other.
+    Folders of earlier reports stay until their owner removes them. Only a
+    report with other columns or another format has the table made anew.
     """
     if not isinstance(table, str) or not table.strip():
         raise ValueError("the target table must be a non-empty string")
-    writer = report.coalesce(1).write.mode("overwrite").format(output_format)
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(table)
+    spark = report.sparkSession
+    kind = (output_format or spark.conf.get("spark.sql.sources.default")).lower()
+    if kind not in FILE_FORMATS:
+        writer = report.coalesce(1).write.mode("overwrite").format(kind)
+        (writer.option("path", path) if path else writer).saveAsTable(table)
+        return
+    folder = write_report_files(report, table, path, kind).replace("'", "\\'")
+    if spark.catalog.tableExists(table):
+        if spark.table(table).dtypes == report.dtypes and table_format(spark, table) == kind:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+            spark.sql(f"REFRESH TABLE {table}")
+            return
+        spark.sql(f"DROP TABLE {table}")
+    columns = ", ".join(f"`{name}` {dtype}" for name, dtype in report.dtypes)
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING {kind} LOCATION '{folder}'")
+
+
+def table_format(spark: SparkSession, table: str) -> str:
+    """The format in which a table is stored, in lower case."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Provider'")
+    return described.first()["data_type"].lower()
 
 
 def stored_layout(spark: SparkSession, table: str) -> DataFrame:

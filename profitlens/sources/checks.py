@@ -93,10 +93,12 @@ def register_parquet_tables(
     """Publish the Parquet datasets of a folder as external catalog tables.
 
     Creates ``namespace`` when absent and one table per dataset pointing at the
-    stored files; nothing is copied. Existing tables are left as they are.
+    stored files; nothing is copied. Existing tables are kept and their list of
+    files is read anew, so files added since count.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     location = SourceLocation(folder=folder)
     for table in tables or [*JOB_TABLES.values()]:
         path = location.path_of(table).replace("'", "\\'")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.`{table}` USING parquet LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {namespace}.`{table}`")

@@ -9,7 +9,9 @@ columns and pushes filters into every scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -123,6 +125,10 @@ JOB_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 
+#: The order in which the job counts and prints its sources.
+JOB_ORDER = ("lineitem", "orders", "part", "supplier", "nation", "partsupp")
+
+
 def job_schema(role: str, table: str | None = None) -> T.StructType:
     """Declared schema of the columns the job reads from one source."""
     declared = DECLARED_SCHEMAS[table or JOB_TABLES[role]]
@@ -180,37 +186,38 @@ def read_parquet_folder(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-@dataclass(frozen=True)
 class SourceFrames:
-    """The six lazily read sources of the profit job, plus optional regions."""
+    """The profit job's sources by role: lineitem, orders, part, supplier, nation, partsupp and region.
+
+    Each is a DataFrame, or a function that opens one when the source is first
+    used, so a result needs only the tables that it reads.
+    """
+
+    def __init__(self, **sources: DataFrame | Callable[[], DataFrame]) -> None:
+        self._sources = sources
 
-    lineitem: DataFrame
-    orders: DataFrame
-    part: DataFrame
-    supplier: DataFrame
-    nation: DataFrame
-    partsupp: DataFrame
-    region: DataFrame | None = None
+    def __getattr__(self, role: str) -> DataFrame:
+        if role.startswith("_") or role not in self._sources:
+            raise AttributeError(role)
+        if callable(self._sources[role]):
+            self._sources[role] = self._sources[role]()
+        return self._sources[role]
 
     def job_items(self) -> list[tuple[str, DataFrame]]:
         """The six job sources in the job's order: lineitem, orders, part, supplier, nation, partsupp."""
-        return [(f.name, getattr(self, f.name)) for f in fields(self) if f.name != "region"]
+        return [(role, getattr(self, role)) for role in JOB_ORDER]
 
-    def replace(self, **frames: DataFrame) -> "SourceFrames":
-        current = {f.name: getattr(self, f.name) for f in fields(self)}
-        current.update(frames)
-        return SourceFrames(**current)
+    def replace(self, **frames: DataFrame | Callable[[], DataFrame]) -> "SourceFrames":
+        """The same sources, with some of them exchanged."""
+        return SourceFrames(**{**self._sources, **frames})
 
 
 def load_sources(
     spark: SparkSession,
     where: SourceLocation | str,
     table_names: dict[str, str] | None = None,
-    with_region: bool = False,
 ) -> SourceFrames:
-    """Open the six job sources (and the region codes on request) without reading rows."""
+    """The job's sources and the region codes at a location; each is opened on first use."""
     location = SourceLocation.of(where)
-    names = {**JOB_TABLES, **(table_names or {})}
-    frames = {role: location.read(spark, names[role]) for role in JOB_TABLES}
-    region = location.read(spark, names.get("region", REGION_TABLE)) if with_region else None
-    return SourceFrames(region=region, **frames)
+    names = {**JOB_TABLES, "region": REGION_TABLE, **(table_names or {})}
+    return SourceFrames(**{role: partial(location.read, spark, table) for role, table in names.items()})

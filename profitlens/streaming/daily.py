@@ -2,7 +2,8 @@
 
 Event time is midnight UTC of the ship date. The watermark trails the latest
 ship day seen by ``lateness``; a day's row is emitted once the watermark
-passes the day's end, and lines arriving for a day already closed are dropped.
+passes the day's end. A line that reached the platform later than ``lateness``
+after its day's end does not count, however the lines are split into files.
 State holds only the open days, so it stays bounded however long the stream runs.
 """
 
@@ -17,7 +18,7 @@ from profitlens import DEFAULT_WORD
 from profitlens.functions.measures import utc_day_start
 from profitlens.sources.scratch import fresh_work_path
 from profitlens.sources.tables import SourceFrames, load_sources
-from profitlens.streaming.lines import read_line_stream, stream_profit_lines
+from profitlens.streaming.lines import read_line_stream, stored_lines, stream_profit_lines
 
 DEFAULT_LATENESS = "7 days"
 
@@ -34,7 +35,10 @@ DAILY_SCHEMA = T.StructType(
 
 def daily_profit(line_stream: DataFrame, sources: SourceFrames, word: str = DEFAULT_WORD, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Streaming daily profit: ship_day, s_nationkey, n_name, total_profit, line_count."""
-    events = line_stream.withColumn("ship_time", utc_day_start("l_shipdate")).withWatermark("ship_time", lateness)
+    ship_time = utc_day_start("l_shipdate")
+    closes = ship_time + F.expr(f"INTERVAL 1 DAY + INTERVAL {lateness}")
+    in_time = line_stream.where(F.col("l_ingested_at").isNull() | (F.col("l_ingested_at") < closes))
+    events = in_time.withColumn("ship_time", ship_time).withWatermark("ship_time", lateness)
     lines = stream_profit_lines(events, sources, word, line_columns=("ship_time",))
     days = lines.groupBy(F.window("ship_time", "1 day").alias("day"), "s_nationkey", "n_name").agg(
         F.sum("profit_margin").alias("total_profit"), F.count(F.lit(1)).alias("line_count")
@@ -52,10 +56,9 @@ def start_daily_profit(
     word: str = DEFAULT_WORD,
     lateness: str = DEFAULT_LATENESS,
     max_files_per_trigger: int | None = 1,
-    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Append each closed day to ``output_path`` as the landing folder's files arrive."""
-    stream = read_line_stream(spark, landing_folder, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger)
+    stream = read_line_stream(spark, landing_folder, max_files_per_trigger=max_files_per_trigger)
     return (
         daily_profit(stream, sources, word, lateness)
         .writeStream.format("parquet")
@@ -82,8 +85,8 @@ def streaming_daily_profit_watermark(
     """
     work = work_path or fresh_work_path(spark, "stream-daily")
     query = start_daily_profit(
-        spark, folder, load_sources(spark, folder), f"{work}/days", f"{work}/checkpoint", word, lateness,
-        max_files_per_trigger=None, file_glob="order_lines.parquet",
+        spark, stored_lines(folder), load_sources(spark, folder), f"{work}/days", f"{work}/checkpoint", word, lateness,
+        max_files_per_trigger=None,
     )
     query.awaitTermination()
     return spark.read.schema(DAILY_SCHEMA).parquet(f"{work}/days")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from profitlens import DEFAULT_WORD
 from profitlens.sources.scratch import fresh_work_path
 from profitlens.sources.tables import SourceFrames, load_sources
-from profitlens.streaming.lines import read_line_stream, stream_profit_lines
+from profitlens.streaming.lines import read_line_stream, stored_lines, stream_profit_lines
 
 
 def start_line_profit_sink(
@@ -44,7 +44,7 @@ def streaming_enriched_lines_sink(
 ) -> DataFrame:
     """Stream the folder's order lines into a profit-line folder; return what it holds."""
     work = work_path or fresh_work_path(spark, "stream-lines")
-    stream = read_line_stream(spark, folder, file_glob="order_lines.parquet")
+    stream = read_line_stream(spark, stored_lines(folder))
     query = start_line_profit_sink(stream, load_sources(spark, folder), f"{work}/lines", f"{work}/checkpoint", word)
     query.awaitTermination()
     return spark.read.parquet(f"{work}/lines")

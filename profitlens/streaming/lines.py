@@ -18,20 +18,25 @@ from profitlens.operators.supply import supply_dimension
 from profitlens.sources.tables import DECLARED_SCHEMAS, SourceFrames
 
 
+def stored_lines(folder: str) -> str:
+    """A pattern for the order lines of a source folder, be they one file or a folder of files.
+
+    A stream lists the files that its path names; a pattern matches either layout.
+    """
+    return f"{folder.rstrip('/')}/{{order_lines.parquet}}"
+
+
 def read_line_stream(
     spark: SparkSession,
     folder: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of order lines from the Parquet files arriving in ``folder``.
+    """A stream of order lines from the Parquet files arriving in ``folder``, a path or a pattern of paths.
 
     Files are taken oldest first; ``max_files_per_trigger`` bounds each
-    micro-batch, ``file_glob`` picks files by name.
+    micro-batch.
     """
     reader = spark.readStream.schema(DECLARED_SCHEMAS["order_lines"])
-    if file_glob is not None:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

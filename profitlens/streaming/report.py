@@ -17,7 +17,7 @@ from profitlens import DEFAULT_WORD
 from profitlens.operators.reports import profit_by_nation_year
 from profitlens.sources.scratch import fresh_work_path
 from profitlens.sources.tables import SourceFrames, load_sources
-from profitlens.streaming.lines import read_line_stream, stream_profit_lines
+from profitlens.streaming.lines import read_line_stream, stored_lines, stream_profit_lines
 
 
 def start_profit_report(
@@ -58,7 +58,7 @@ def streaming_profit_by_nation_year(
     resumes where the last run stopped.
     """
     work = work_path or fresh_work_path(spark, "stream-report")
-    stream = read_line_stream(spark, folder, file_glob="order_lines.parquet")
+    stream = read_line_stream(spark, stored_lines(folder))
     query = start_profit_report(stream, load_sources(spark, folder), f"{work}/report", f"{work}/checkpoint", word)
     query.awaitTermination()
     return spark.read.parquet(f"{work}/report")

@@ -7,8 +7,8 @@ from decimal import Decimal
 
 import pytest
 
-from profitlens.plans import inputs, job
-from profitlens.plans.publish import stored_layout, write_report
+from profitlens.plans import inputs, job, stages
+from profitlens.plans.publish import stored_layout, write_report, write_report_files
 from profitlens.plans.profit_reports import profit_by_nation_year
 from profitlens.sources.checks import MissingSourceColumns, require_source_columns
 from profitlens.sources.scratch import fresh_work_path
@@ -69,15 +69,15 @@ def job_roles():
     return {"lineitem", "orders", "part", "supplier", "nation", "partsupp"}
 
 
-def test_kept_sources_hold_only_the_job_columns_and_serve_the_report(spark, edge_dir):
+def test_kept_sources_are_whole_and_serve_the_report(spark, edge_dir):
     from profitlens.operators.reports import profit_by_nation_year as report_of
     from profitlens.plans.chain import ChainOptions, profit_lines
-    from profitlens.sources.tables import JOB_COLUMNS, load_sources
+    from profitlens.sources.tables import load_sources
 
     kept = job.keep_in_memory(load_sources(spark, edge_dir))
     try:
         for name, frame in kept.job_items():
-            assert tuple(frame.columns) == JOB_COLUMNS[name]
+            assert frame.columns == getattr(load_sources(spark, edge_dir), name).columns
             assert frame.storageLevel.useMemory and frame.storageLevel.useDisk
         report = report_of(profit_lines(kept, ChainOptions()))
         assert "InMemoryRelation" in report._jdf.queryExecution().optimizedPlan().toString()
@@ -131,3 +131,37 @@ def test_missing_folder_or_table_is_an_error(spark, tmp_path):
 def test_catalog_scan_returns_the_stored_rows(spark, edge_dir):
     got = inputs.scan_catalog_table(spark, edge_dir)
     assert got.count() == 5 and got.columns == ["n_nationkey", "n_name", "n_regionkey", "n_comment"]
+
+
+def test_a_stopped_run_hinders_no_rerun_into_the_default_target(spark, edge_dir):
+    namespace = inputs.publish_folder(spark, edge_dir)
+    table = "default.t_" + uuid.uuid4().hex[:12]
+    report = profit_by_nation_year(spark, edge_dir)
+    settings = job.JobSettings(source_namespace=namespace, target_table=table)
+    write_report_files(report, table)  # stopped before the table was made
+    assert rows(job.run_profit_job(spark, settings)) == sorted(EXPECTED_REPORT, key=repr)
+    write_report_files(report, table)  # stopped once it was there
+    assert rows(spark.table(table)) == sorted(EXPECTED_REPORT, key=repr)
+    assert rows(job.run_profit_job(spark, settings)) == sorted(EXPECTED_REPORT, key=repr)
+    assert rows(job.profit_job_rerun(spark, edge_dir)) == sorted(EXPECTED_REPORT, key=repr)
+
+
+def test_published_tables_show_files_added_later(spark, edge_dir, tmp_path):
+    nations = spark.read.parquet(f"{edge_dir}/nation_codes.parquet")
+    nations.write.parquet(f"{tmp_path}/nation_codes.parquet")
+    before = inputs.scan_catalog_table(spark, str(tmp_path)).count()
+    nations.write.mode("append").parquet(f"{tmp_path}/nation_codes.parquet")
+    assert inputs.scan_catalog_table(spark, str(tmp_path)).count() == 2 * before
+
+
+def test_default_format_is_the_sessions(spark, edge_dir):
+    stored = job.sink_default_format(spark, edge_dir)
+    assert {r.table_format for r in stored.collect()} == {"orc"}
+    assert rows(stored.drop("table_format")) == sorted(EXPECTED_REPORT, key=repr)
+    assert spark.conf.get("spark.sql.sources.default") == "parquet"
+
+
+def test_a_result_needs_only_the_tables_it_reads(spark, edge_dir, tmp_path):
+    for table in ("part_catalog", "part_offers"):
+        spark.read.parquet(f"{edge_dir}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    assert stages.join_part_partsupp(spark, str(tmp_path)).count() == stages.join_part_partsupp(spark, edge_dir).count()

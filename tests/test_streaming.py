@@ -14,11 +14,11 @@ from profitlens.plans import profit_reports, stages
 from profitlens.plans.chain import ChainOptions, profit_lines
 from profitlens.sources.scratch import fresh_work_path
 from profitlens.sources.tables import load_sources
-from profitlens.streaming.daily import start_daily_profit
-from profitlens.streaming.line_sink import start_line_profit_sink
+from profitlens.streaming.daily import start_daily_profit, streaming_daily_profit_watermark
+from profitlens.streaming.line_sink import start_line_profit_sink, streaming_enriched_lines_sink
 from profitlens.streaming.lines import read_line_stream
-from profitlens.streaming.report import start_profit_report
-from tests.rowsets import diff_rows
+from profitlens.streaming.report import start_profit_report, streaming_profit_by_nation_year
+from tests.rowsets import diff_rows, spark_rows
 
 
 def land_in_batches(source_dir: str, landing: str, batches: int) -> list[str]:
@@ -82,7 +82,9 @@ def test_line_sink_holds_each_line_once_across_restarts(spark, sf001, staged, tm
 
 
 def daily_batch_totals(spark, sf001):
-    lines = profit_lines(load_sources(spark, sf001), ChainOptions(word="green", line_columns=("l_shipdate",)))
+    """Totals of the lines that arrived at most 7 days after their ship day's end."""
+    lines = profit_lines(load_sources(spark, sf001), ChainOptions(word="green", line_columns=("l_shipdate", "l_ingested_at")))
+    lines = lines.where("l_ingested_at < cast(l_shipdate as timestamp) + interval 8 days")
     return {
         (r.l_shipdate, r.s_nationkey, r.n_name): (r.total_profit, r.line_count)
         for r in lines.groupBy("l_shipdate", "s_nationkey", "n_name")
@@ -115,8 +117,15 @@ def test_daily_profit_drops_lines_behind_the_watermark(spark, sf001, tmp_path):
     work = fresh_work_path(spark, "stream-daily-late-test")
     start_daily_profit(spark, landing, sources, f"{work}/days", f"{work}/checkpoint", "green", "7 days", max_files_per_trigger=1).awaitTermination()
     got = {(r.ship_day, r.s_nationkey, r.n_name): (r.total_profit, r.line_count) for r in spark.read.parquet(f"{work}/days").collect()}
-    batch = daily_batch_totals(spark, sf001)
-    assert got and set(got) <= set(batch)
-    assert all(got[k][1] <= batch[k][1] for k in got)
-    assert sum(v[1] for v in got.values()) < sum(v[1] for v in batch.values())
-    assert len(got) >= 0.9 * len(batch)
+    closed = sources.lineitem.agg(F.max("l_shipdate")).first()[0] - dt.timedelta(days=8)
+    assert got == {k: v for k, v in daily_batch_totals(spark, sf001).items() if k[0] <= closed}
+    all_lines = profit_lines(sources, ChainOptions(word="green", line_columns=("l_shipdate",)))
+    assert sum(v[1] for v in got.values()) < all_lines.where(F.col("l_shipdate") <= closed).count()
+
+
+def test_streams_read_lines_stored_as_a_folder_of_files(spark, edge_dir, tmp_path):
+    for table in ("part_catalog", "part_offers", "suppliers", "nation_codes", "order_headers", "order_lines"):
+        spark.read.parquet(f"{edge_dir}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    for stream in (streaming_profit_by_nation_year, streaming_enriched_lines_sink, streaming_daily_profit_watermark):
+        assert diff_rows(spark_rows(stream(spark, str(tmp_path))), spark_rows(stream(spark, edge_dir))) == []
+    assert streaming_profit_by_nation_year(spark, str(tmp_path)).count() == 7
