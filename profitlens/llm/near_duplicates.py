@@ -8,8 +8,8 @@ does not bring about. The overlap of a pair is then counted fragment by
 fragment, in separate tasks, and summed.
 
 Only the groups are asked for, so pairs within a group that is already joined
-need no look. Each shared fragment first tests its documents against the one
-with most company; whatever that leaves apart is tested in full.
+need no look. Each document is first tested against one that many others are close
+to; whatever that leaves apart is tested in full.
 """
 
 from __future__ import annotations
@@ -152,22 +152,22 @@ def linked_pairs(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFr
     return overlaps.where(F.expr(f"100 * shared >= {percent} * (size_a + size_b - shared)")).select("a", "b")
 
 
-def _first_pairs(company: DataFrame) -> DataFrame:
-    """Each document beside the one with most company in each fragment that it shares."""
+def _first_pairs(company: DataFrame, percent: int) -> DataFrame:
+    """Each document beside one other, which shares most fragments with it among those with most company in a fragment."""
     total = company.groupBy("doc_id").agg(F.sum("met").alias("company"))
-    per_fragment = Window.partitionBy("signature")
-    most = F.max(F.struct("company", -F.col("doc_id"), "n_shingles")).over(per_fragment)
-    return (
-        company.join(total, "doc_id")
-        .withColumn("most", most)
-        .select(
-            (-F.col("most.col2")).alias("a"),
-            F.col("doc_id").alias("b"),
-            F.col("most.n_shingles").alias("size_a"),
-            F.col("n_shingles").alias("size_b"),
-        )
-        .where("a <> b")
-        .distinct()
+    most = F.max(F.struct("company", -F.col("doc_id"), "n_shingles")).over(Window.partitionBy("signature"))
+    beside = company.join(total, "doc_id").withColumn("most", most).select(
+        "doc_id", "n_shingles", (-F.col("most.col2")).alias("other"), F.col("most.n_shingles").alias("size")
+    )
+    alike_sizes = F.expr(f"100 * least(size, n_shingles) >= {percent} * greatest(size, n_shingles)")
+    shared = beside.where(F.col("doc_id") != F.col("other")).where(alike_sizes)
+    shared = shared.groupBy("doc_id", "n_shingles", "other", "size").agg(F.count("*").alias("n"))
+    closest = shared.groupBy("doc_id", "n_shingles").agg(F.max(F.struct("n", -F.col("other"), "size")).alias("closest"))
+    return closest.select(
+        (-F.col("closest.col2")).alias("a"),
+        F.col("doc_id").alias("b"),
+        F.col("closest.size").alias("size_a"),
+        F.col("n_shingles").alias("size_b"),
     )
 
 
@@ -251,7 +251,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     alike = documents.join(company.select("doc_id").distinct(), "doc_id", "left_semi")
     fragments = stored(set_fragments(alike, width).dropDuplicates(["doc_id", "fragment"]), "fragments")
-    links = stored(linked_pairs(_first_pairs(company), fragments, percent), "links")
+    links = stored(linked_pairs(_first_pairs(company, percent), fragments, percent), "links")
     labels = connected_components(links)
     more = linked_pairs(_remaining_pairs(company, labels, fragments, percent), fragments, percent)
     labels = connected_components(labels.toDF("a", "b").union(more)).toDF("first_id", "label")
