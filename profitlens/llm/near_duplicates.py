@@ -7,6 +7,10 @@ meet where a whole fragment is equal, which a passage shared by many documents
 does not bring about. The overlap of a pair is then counted fragment by
 fragment, in separate tasks, and summed.
 
+A document with too many shingles that no other has cannot be like any other. A
+sample of the shingles, the same for all documents, shows this for most of them,
+and only the rest are cut into fragments.
+
 Only the groups are asked for, so pairs within a group that is already joined
 need no look. Each document is first tested against one that many others are close
 to; whatever that leaves apart is tested in full.
@@ -14,7 +18,7 @@ to; whatever that leaves apart is tested in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import exp
 
 import numpy as np
@@ -100,10 +104,10 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
 
 
-def shingle_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """For each document the size of its shingle set, two fingerprints of the whole set, and its fragments' ones."""
+def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
+    """For each document the size of its shingle set and two fingerprints of the whole set."""
 
-    def signed(batches):
+    def summed(batches):
         for batch, sets in _sets(batches, width):
             yield pa.RecordBatch.from_arrays(
                 [
@@ -111,13 +115,43 @@ def shingle_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
                     pa.array(np.array([mixed(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
-                    _lists([np.concatenate([s[:0], *set_signatures(s, percent)]) if len(s) else s for s in sets]),
                 ],
-                ["doc_id", "n_shingles", "sum_a", "sum_b", "fragments"],
+                ["doc_id", "n_shingles", "sum_a", "sum_b"],
             )
 
-    schema = "doc_id long, n_shingles long, sum_a long, sum_b long, fragments array<long>"
-    return documents.select("doc_id", "text").mapInArrow(signed, schema)
+    return documents.select("doc_id", "text").mapInArrow(summed, "doc_id long, n_shingles long, sum_a long, sum_b long")
+
+
+def _per_shingle(documents: DataFrame, width: int, name: str, chosen: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """A row ``(doc_id, n_shingles, <name>)`` for each value that ``chosen`` makes of a document's set."""
+
+    def flat(batches):
+        for batch, sets in _sets(batches, width):
+            values = [chosen(s) if len(s) else s for s in sets]
+            rows = pa.array(np.repeat(np.arange(len(sets)), [len(v) for v in values]))
+            sizes = pa.array([len(s) for s in sets], pa.int64())
+            found = pa.array(np.concatenate([np.zeros(0, np.uint64), *values]).view(np.int64))
+            columns = [batch.column("doc_id").cast(pa.int64()).take(rows), sizes.take(rows), found]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", name])
+
+    return documents.select("doc_id", "text").mapInArrow(flat, f"doc_id long, n_shingles long, {name} long")
+
+
+def may_have_partners(documents: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """The ``doc_id`` of every document that may be like another: no partner is left out.
+
+    A set lacks at most ``100 - percent`` hundredths of its shingles in a partner's.
+    The sample holds half as many again, so a text of its own shows more than that.
+    An id with several rows stays, as its texts are not told apart here.
+    """
+    lacking = 100 - percent
+    limit = np.uint64(min(lacking * 3 * (1 << 64) // 200, (1 << 64) - 1))
+    sample = _per_shingle(documents, width, "gram", lambda s: s[: np.searchsorted(s, limit, "right")])
+    alone = sample.groupBy("gram").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+    alone = alone.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("alone"))
+    sizes = sets.groupBy("doc_id").agg(F.count("*").alias("texts"), F.max("n_shingles").alias("size"))
+    ruled_out = F.expr(f"texts = 1 and 100 * coalesce(alone, 0) > {lacking} * size")
+    return sizes.where("size > 0").join(alone, "doc_id", "left").where(~ruled_out).select("doc_id")
 
 
 def set_fragments(documents: DataFrame, width: int) -> DataFrame:
@@ -238,19 +272,20 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     columns are ignored. No pair is left out and no group is capped.
     """
     documents = documents.select("doc_id", "text")
-    sets = stored(shingle_sets(documents, width, percent), "sets")
+    sets = stored(shingle_sets(documents, width), "sets")
     same_set = ["n_shingles", "sum_a", "sum_b"]
     classes = sets.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id"))
     classes = stored(classes, "classes")
 
-    firsts = classes.select(F.col("first_id").alias("doc_id"), *same_set)
-    signed = sets.join(firsts, ["doc_id", *same_set], "left_semi").dropDuplicates(["doc_id"])
-    signed = signed.select("doc_id", "n_shingles", F.explode("fragments").alias("signature"))
+    open_ids = may_have_partners(documents, sets, width, percent)
+    open_ids = open_ids.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    near = stored(documents.join(open_ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near")
+    signed = _per_shingle(near, width, "signature", lambda s: np.concatenate([s[:0], *set_signatures(s, percent)]))
     company = signed.withColumn("met", F.count("*").over(Window.partitionBy("signature"))).where("met > 1")
     company = stored(company, "company")
 
-    alike = documents.join(company.select("doc_id").distinct(), "doc_id", "left_semi")
-    fragments = stored(set_fragments(alike, width).dropDuplicates(["doc_id", "fragment"]), "fragments")
+    alike = near.join(company.select("doc_id").distinct(), "doc_id", "left_semi")
+    fragments = stored(set_fragments(alike, width), "fragments")
     links = stored(linked_pairs(_first_pairs(company, percent), fragments, percent), "links")
     labels = connected_components(links)
     more = linked_pairs(_remaining_pairs(company, labels, fragments, percent), fragments, percent)
