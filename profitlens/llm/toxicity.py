@@ -189,9 +189,12 @@ def fit(labelled: DataFrame) -> Model | None:
     if not shares[1] or shares[0] == shares[1]:
         return None
     base = shares[1] / shares[0]
-    counts = place_counts(labelled.where(part > 0)).toPandas()
+    counts = place_counts(labelled.where(part > 0))
+    counts = counts.selectExpr("int(place) place", "float(documents) documents", "float(toxic) toxic")
     documents, toxic = np.zeros(PLACES, np.float32), np.zeros(PLACES, np.float32)
-    documents[counts["place"]], toxic[counts["place"]] = counts["documents"], counts["toxic"]
+    for held in counts.toArrow().to_batches():
+        place = held.column("place").to_numpy()
+        documents[place], toxic[place] = held.column("documents").to_numpy(), held.column("toxic").to_numpy()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
