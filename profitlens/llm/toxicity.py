@@ -23,8 +23,6 @@ from profitlens.llm.words import Words, find_words, hashed_spans, mixed, slices,
 
 #: Most labelled documents that the model is fitted on.
 FIT_ROWS = 20_000
-#: Size of the table of word counts; words that fall into one place share their counts.
-PLACES = 1 << 20
 #: Bytes of a word's beginnings, shortest first; the whole word comes last.
 BEGINNINGS = (4, 5, 6, 7)
 PRIOR_WEIGHT = 3.0
@@ -43,54 +41,78 @@ class Passages(NamedTuple):
     score: np.ndarray
 
 
+class Counts(NamedTuple):
+    """Labelled documents that hold each word or beginning, by ascending fingerprint; the last entry is an empty one."""
+
+    keys: np.ndarray
+    documents: np.ndarray
+    toxic: np.ndarray  # toxic ones among them
+
+
 class Model(NamedTuple):
     """What is learned from labelled documents."""
 
-    documents: np.ndarray  # labelled documents that each place occurs in
-    toxic: np.ndarray  # toxic ones among them
+    counts: Counts
     base: float  # share of toxic documents
     chance: tuple[float, float]  # scale and log size factor of the extreme-value distribution
     curve: tuple[float, float]  # from surprise to probability
 
 
-def _places(data: np.ndarray, words: Words) -> list[np.ndarray]:
-    """The table places of each word's beginnings and of the word."""
+def _keys(data: np.ndarray, words: Words) -> list[np.ndarray]:
+    """Fingerprints of each word's beginnings and of the word, different for each length of beginning."""
     spans = [np.minimum(words.starts + size, words.ends) for size in BEGINNINGS]
     hashes = [hashed_spans(data, words.starts, ends) for ends in spans] + [words.hashes]
-    return [(mixed(h + np.uint64(level)) % np.uint64(PLACES)).astype(np.int64) for level, h in enumerate(hashes)]
+    return [mixed(h + np.uint64(level)).view(np.int64) for level, h in enumerate(hashes)]
 
 
 def _read(batch: pa.RecordBatch) -> tuple[Words, list[np.ndarray]]:
     data, offsets = utf8(batch.column("text"))
     data = LOWER[data]
     words = find_words(data, offsets)
-    return words, _places(data, words)
+    return words, _keys(data, words)
 
 
-def place_counts(labelled: DataFrame) -> DataFrame:
-    """In how many documents each place occurs, and in how many toxic ones: ``place, documents, toxic``."""
+def key_counts(labelled: DataFrame) -> DataFrame:
+    """In how many documents each word or beginning occurs, and in how many toxic ones: ``key, documents, toxic``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            words, places = _read(batch)
+            words, keys = _read(batch)
             owner = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
-            held = np.unique(np.concatenate([owner * PLACES + p for p in places]))
-            toxic = batch.column("toxic").to_numpy(zero_copy_only=False)[held // PLACES]
-            place, position = np.unique(held % PLACES, return_inverse=True)
-            counts = [np.bincount(position, minlength=len(place)), np.bincount(position, toxic, len(place)).astype(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(place), *map(pa.array, counts)], ["place", "documents", "toxic"])
+            key, position = np.unique(np.concatenate(keys), return_inverse=True)
+            held = np.unique(np.tile(owner, len(keys)) * len(key) + position)  # each key once for each document
+            owner, position = np.divmod(held, max(len(key), 1))
+            toxic = batch.column("toxic").to_numpy(zero_copy_only=False)[owner]
+            counts = [np.bincount(position, minlength=len(key)), np.bincount(position, toxic, len(key)).astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(key), *map(pa.array, counts)], ["key", "documents", "toxic"])
 
-    found = labelled.select("text", "toxic").mapInArrow(count, "place long, documents long, toxic long")
-    return found.groupBy("place").agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
+    found = labelled.select("text", "toxic").mapInArrow(count, "key long, documents long, toxic long")
+    return found.groupBy("key").agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
 
 
-def word_log_odds(places: list[np.ndarray], documents: np.ndarray, toxic: np.ndarray, base: float) -> np.ndarray:
-    """Log-odds of each word against the share ``base``: every longer beginning is drawn to the share of the shorter one."""
-    share = np.full(len(places[0]), base)
-    for place in places:
-        share = (toxic[place] + PRIOR_WEIGHT * share) / (documents[place] + PRIOR_WEIGHT)
+def _gathered(counts: DataFrame) -> Counts:
+    """The counts as sorted arrays, brought to the driver in narrow columns."""
+    held = counts.selectExpr("key", "float(documents) documents", "float(toxic) toxic").toArrow()
+    keys = held.column("key").to_numpy()
+    order = np.argsort(keys)
+    others = [np.append(held.column(name).to_numpy()[order], np.float32(0)) for name in ("documents", "toxic")]
+    return Counts(np.append(keys[order], np.iinfo(np.int64).max), *others)
+
+
+def word_log_odds(keys: list[np.ndarray], counts: Counts, base: float) -> np.ndarray:
+    """Log-odds of each word against the share ``base``: every longer beginning is drawn to the share of the shorter one.
+
+    What no labelled document holds leaves the share as it is.
+    """
+    _, chosen, word = np.unique(keys[-1], return_index=True, return_inverse=True)
+    share = np.full(len(chosen), base)
+    for key in keys:
+        key = key[chosen]
+        at = np.searchsorted(counts.keys, key)
+        seen = counts.keys[at] == key
+        share = (seen * counts.toxic[at] + PRIOR_WEIGHT * share) / (seen * counts.documents[at] + PRIOR_WEIGHT)
     share = np.clip(share, 1e-4, 1 - 1e-4)
-    return np.log(share / (1 - share)) - np.log(base / (1 - base))
+    return (np.log(share / (1 - share)) - np.log(base / (1 - base)))[word]
 
 
 def best_passages(scores: np.ndarray, first: np.ndarray) -> Passages:
@@ -151,10 +173,10 @@ def _chance(word_scores: np.ndarray, best: np.ndarray, lengths: np.ndarray) -> t
     return low, float(np.median(low * best - np.log(np.maximum(lengths, 1)))) + float(np.log(np.log(2)))
 
 
-def _strength(batch: pa.RecordBatch, documents: np.ndarray, toxic: np.ndarray, base: float):
+def _strength(batch: pa.RecordBatch, counts: Counts, base: float):
     """The words of each text, their scores, and the passages that rise from them."""
-    words, places = _read(batch)
-    scores = word_log_odds(places, documents, toxic, base) - DRIFT
+    words, keys = _read(batch)
+    scores = word_log_odds(keys, counts, base) - DRIFT
     return words, scores, best_passages(scores, words.first)
 
 
@@ -189,16 +211,11 @@ def fit(labelled: DataFrame) -> Model | None:
     if not shares[1] or shares[0] == shares[1]:
         return None
     base = shares[1] / shares[0]
-    counts = place_counts(labelled.where(part > 0))
-    counts = counts.selectExpr("int(place) place", "float(documents) documents", "float(toxic) toxic")
-    documents, toxic = np.zeros(PLACES, np.float32), np.zeros(PLACES, np.float32)
-    for held in counts.toArrow().to_batches():
-        place = held.column("place").to_numpy()
-        documents[place], toxic[place] = held.column("documents").to_numpy(), held.column("toxic").to_numpy()
+    counts = _gathered(key_counts(labelled.where(part > 0)))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            words, scores, passages = _strength(batch, documents, toxic, base)
+            words, scores, passages = _strength(batch, counts, base)
             held = [np.split(v, np.searchsorted(passages.text, np.arange(1, batch.num_rows))) for v in passages]
             sample = [scores[a:b][:: max(1, (b - a) // 50)] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
             lists = [pa.array([v.tolist() for v in column], pa.list_(pa.float64())) for column in (held[3], sample)]
@@ -217,7 +234,7 @@ def fit(labelled: DataFrame) -> Model | None:
     sizes = [len(p) for p in rest["passages"]]
     scores = np.concatenate([np.zeros(0), *rest["passages"]])
     passages = Passages(np.repeat(np.arange(len(rest)), sizes), scores, scores, scores)
-    return Model(documents, toxic, base, chance, _curve(_text_surprise(passages, lengths, chance), labels))
+    return Model(counts, base, chance, _curve(_text_surprise(passages, lengths, chance), labels))
 
 
 def toxic_passages(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -241,7 +258,7 @@ def toxic_passages(documents: DataFrame, labels: DataFrame) -> DataFrame:
                 scores, passages = np.zeros(n), [[] for _ in range(n)]
             else:
                 model = shared.value
-                words, _, runs = _strength(batch, model.documents, model.toxic, model.base)
+                words, _, runs = _strength(batch, model.counts, model.base)
                 lengths = np.diff(words.first)
                 scores = 1 / (1 + np.exp(-(model.curve[0] * _text_surprise(runs, lengths, model.chance) + model.curve[1])))
                 surprise = _surprise(runs, lengths, model.chance)

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from profitlens.llm.near_duplicates import near_duplicates
 from profitlens.llm.range_coder import decode_segment, encode_segment
 from profitlens.llm.sentence_pieces import PieceVocabulary, decode_pieces, encode_pieces, piece_model
 from profitlens.llm.token_store import read_token_files, write_token_files
+from profitlens.llm.toxicity import key_counts
 
 RANDOM = random.Random(5)
 WORDS = ["".join(RANDOM.choices("abcdeé", k=RANDOM.randint(1, 7))) for _ in range(400)]
@@ -113,3 +115,15 @@ def test_texts_with_markers_come_back(spark):
     rows = [(1, i, "assistant", t) for i, t in enumerate(texts)]
     found = conversation_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).first()
     assert (found.n_turns, found.loss_chars) == (3, sum(len(t or "") for t in texts))
+
+
+def test_no_two_words_share_toxicity_counts(spark):
+    words = [f"w{n:05d}x" for n in range(6000)]
+    rows = [(" ".join(words[:4000]), 1), (" ".join(words[2000:]), 0), (" ".join(words[3000:]), 1)]
+    documents, toxic = Counter(), Counter()
+    for text, label in rows:
+        held = {(size, word[:size]) for word in text.split() for size in (4, 5, 6, 7, 99)}
+        documents.update(held)
+        toxic.update(held if label else ())
+    found = key_counts(spark.createDataFrame(rows, "text string, toxic int")).collect()
+    assert Counter((r.documents, r.toxic) for r in found) == Counter((n, toxic[key]) for key, n in documents.items())
