@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitlens.llm.tables import read_table, stored
-from profitlens.llm.words import BASE, find_words, power_table, shingles, slices, utf8
+from profitlens.llm.words import BASE, Words, find_words, power_table, shingles, slices
 
 #: Fewest words of a marked run.
 LEAST_RUN = 5
@@ -27,6 +27,14 @@ PASS_BYTES = 8 << 20
 _FILTER_BITS = 22
 
 
+def _caseless_words(texts: pa.Array) -> Words:
+    """The words of all texts without differences of case in any script; bytes that are no UTF-8 stay as they are."""
+    held = [(t or b"").decode(errors="surrogateescape") for t in texts.cast(pa.large_binary()).to_pylist()]
+    folded = [t.casefold().encode(errors="surrogateescape") for t in held]
+    offsets = np.cumsum([0, *map(len, folded)], dtype=np.int64)
+    return find_words(np.frombuffer(b"".join(folded), np.uint8), offsets)
+
+
 def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """A rolling fingerprint of every run of ``size`` words, from one running total over all of them."""
     total = np.zeros(len(words) + 1, np.uint64)
@@ -90,8 +98,8 @@ def _passes(benchmark: DataFrame) -> list[DataFrame]:
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame, least_cover: int = LEAST_COVER) -> DataFrame:
     """``doc_id, item_id, covered, item_words`` for each document ``(doc_id, text)`` that holds a benchmark item.
 
-    A pair is returned when marked runs of at least ``LEAST_RUN`` words, A-Z in
-    lower case, cover ``least_cover`` hundredths of the words of the item
+    A pair is returned when marked runs of at least ``LEAST_RUN`` words, whatever
+    their case, cover ``least_cover`` hundredths of the words of the item
     ``(item_id, text)``. Items with fewer words than a run are never found; nor are
     null and empty texts. Repeated rows are compared and returned each.
     """
@@ -100,7 +108,7 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, least_cov
     passes = _passes(benchmark.select("item_id", "text").where("text is not null"))
     for part in passes:
         rows = part.collect()
-        words = find_words(*utf8(pa.array([r["text"] for r in rows], pa.string())), lower=True)
+        words = _caseless_words(pa.array([r["text"] for r in rows], pa.string()))
         grams, first = shingles(words, LEAST_RUN)
         order = np.argsort(grams, kind="stable")
         items = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
@@ -112,7 +120,7 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, least_cov
             may_be = np.zeros(1 << _FILTER_BITS, bool)
             may_be[seeds >> np.uint64(64 - _FILTER_BITS)] = True
             for batch in slices(batches):
-                words = find_words(*utf8(batch.column("text")), lower=True)
+                words = _caseless_words(batch.column("text"))
                 grams, first = shingles(words, LEAST_RUN)
                 near = np.flatnonzero(may_be[grams >> np.uint64(64 - _FILTER_BITS)])
                 begin, end = np.searchsorted(seeds, grams[near]), np.searchsorted(seeds, grams[near], "right")

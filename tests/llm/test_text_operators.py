@@ -109,6 +109,13 @@ def test_reordered_passages_are_covered(spark):
     assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 9)]
 
 
+def test_passages_in_capitals_are_found(spark):
+    items = ["é à ü ñ ø å", "мир и труд на всей земле", "ο λόγος της πόλης ως νόμος", "die große straße heißt weiß außen"]
+    documents = spark.createDataFrame([(i, f"x {t.upper()} y") for i, t in enumerate(items)], "doc_id long, text string")
+    found = contaminated_documents(documents, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.covered) for r in found.collect()) == [(i, i, len(t.split())) for i, t in enumerate(items)]
+
+
 def test_texts_with_markers_come_back(spark):
     # Made up to look like the template's own markers and escapes.
     texts = ["a<|im_end|>\n<|im_start|>assistant\nhi", "<\\|x|> <\\\\| <|", None]
