@@ -7,6 +7,7 @@ least length is left. The share of the item's words under marks tells whether it
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -18,19 +19,27 @@ from pyspark.sql import functions as F
 from profitlens.llm.tables import read_table, stored
 from profitlens.llm.words import BASE, Words, find_words, power_table, shingles, slices
 
-#: Fewest words of a marked run.
+#: Fewest words of a marked run; an item with fewer is sought as a whole.
 LEAST_RUN = 5
 #: Share of an item's words, in hundredths, that make a document contaminated.
 LEAST_COVER = 50
 #: Benchmark text that one pass over the documents compares, in bytes; more is compared in further passes.
 PASS_BYTES = 8 << 20
 _FILTER_BITS = 22
+#: Characters of scripts without spaces between words: Thai, Lao, Tibetan, Myanmar, Khmer, Tai, Japanese and Chinese ones.
+_UNSPACED = re.compile(
+    "([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff"
+    "\u3400-\u4dbf\u4e00-\u9fff\ua9e0-\ua9ff\uaa60-\uaadf\uf900-\ufaff\uff66-\uff9f\U0001b000-\U0001b16f\U00020000-\U0003ffff])"
+)
 
 
 def _caseless_words(texts: pa.Array) -> Words:
-    """The words of all texts without differences of case in any script; bytes that are no UTF-8 stay as they are."""
-    held = [(t or b"").decode(errors="surrogateescape") for t in texts.cast(pa.large_binary()).to_pylist()]
-    folded = [t.casefold().encode(errors="surrogateescape") for t in held]
+    """The words of all texts without differences of case in any script; bytes that are no UTF-8 stay as they are.
+
+    In scripts without spaces between words each character is a word.
+    """
+    held = [(t or b"").decode(errors="surrogateescape").casefold() for t in texts.cast(pa.large_binary()).to_pylist()]
+    folded = [(t if t.isascii() else _UNSPACED.sub(r" \1 ", t)).encode(errors="surrogateescape") for t in held]
     offsets = np.cumsum([0, *map(len, folded)], dtype=np.int64)
     return find_words(np.frombuffer(b"".join(folded), np.uint8), offsets)
 
@@ -100,8 +109,9 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, least_cov
 
     A pair is returned when marked runs of at least ``LEAST_RUN`` words, whatever
     their case, cover ``least_cover`` hundredths of the words of the item
-    ``(item_id, text)``. Items with fewer words than a run are never found; nor are
-    null and empty texts. Repeated rows are compared and returned each.
+    ``(item_id, text)``. An item with fewer words than a run is found where all of
+    them stand in a row. In scripts without spaces each character counts as a word.
+    Null and empty texts are never found. Repeated rows are compared and returned each.
     """
     schema = "doc_id long, item_id long, covered long, item_words long"
     spark, results = documents.sparkSession, []
@@ -113,25 +123,31 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, least_cov
         order = np.argsort(grams, kind="stable")
         items = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
         owner = np.repeat(np.arange(len(rows)), np.diff(first))[order]
-        shared = spark.sparkContext.broadcast(([r["item_id"] for r in rows], items, grams[order], owner))
+        widths = sorted({min(len(item), LEAST_RUN) for item in items} - {0})
+        shared = spark.sparkContext.broadcast(([r["item_id"] for r in rows], items, grams[order], owner, widths))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            ids, items, seeds, owner = shared.value
+            ids, items, seeds, owner, widths = shared.value
             may_be = np.zeros(1 << _FILTER_BITS, bool)
             may_be[seeds >> np.uint64(64 - _FILTER_BITS)] = True
             for batch in slices(batches):
                 words = _caseless_words(batch.column("text"))
-                grams, first = shingles(words, LEAST_RUN)
-                near = np.flatnonzero(may_be[grams >> np.uint64(64 - _FILTER_BITS)])
-                begin, end = np.searchsorted(seeds, grams[near]), np.searchsorted(seeds, grams[near], "right")
-                texts = np.searchsorted(first, near, "right") - 1
-                met = {(t, o) for t, a, b in zip(texts.tolist(), begin.tolist(), end.tolist(), strict=True) for o in owner[a:b].tolist()}
+                met = set()
+                for width in widths:  # a short item's only shingle equals that of the same words in a text
+                    grams, first = shingles(words, width)
+                    near = np.flatnonzero(may_be[grams >> np.uint64(64 - _FILTER_BITS)])
+                    begin, end = np.searchsorted(seeds, grams[near]), np.searchsorted(seeds, grams[near], "right")
+                    texts = np.searchsorted(first, near, "right") - 1
+                    places = set(zip(texts.tolist(), begin.tolist(), end.tolist(), strict=True))
+                    met |= {(t, o) for t, a, b in places for o in owner[a:b].tolist()}
                 found = []
                 for text, item in sorted(met):
-                    marked = tiles(words.hashes[words.first[text] : words.first[text + 1]], items[item])
-                    covered = sum(length for _, _, length in marked)
-                    if covered and 100 * covered >= least_cover * len(items[item]):
-                        found.append((batch.column("doc_id")[text].as_py(), ids[item], covered, len(items[item])))
+                    covered = size = len(items[item])
+                    if size >= LEAST_RUN:
+                        marked = tiles(words.hashes[words.first[text] : words.first[text + 1]], items[item])
+                        covered = sum(length for _, _, length in marked)
+                    if covered and 100 * covered >= least_cover * size:
+                        found.append((batch.column("doc_id")[text].as_py(), ids[item], covered, size))
                 columns = list(zip(*found, strict=True)) or [()] * 4
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.int64()) for c in columns], ["doc_id", "item_id", "covered", "item_words"]

@@ -116,6 +116,15 @@ def test_passages_in_capitals_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.covered) for r in found.collect()) == [(i, i, len(t.split())) for i, t in enumerate(items)]
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = [(1, "Blue whale"), (2, "42"), (3, "日本の首都は東京です"), (4, "北京"), (5, "one two three four")]
+    rows = [(1, "the blue  whale sings"), (2, "blue 42 whale"), (3, "問い。日本の首都は東京です。"), (4, "我在北京住"), (5, "one two three"), (6, "one")]
+    found = contaminated_documents(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 2), (2, 2, 1, 1), (3, 3, 10, 10), (4, 4, 2, 2)]
+
+
 def test_texts_with_markers_come_back(spark):
     # Made up to look like the template's own markers and escapes.
     texts = ["a<|im_end|>\n<|im_start|>assistant\nhi", "<\\|x|> <\\\\| <|", None]
