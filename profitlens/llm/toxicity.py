@@ -28,6 +28,8 @@ BEGINNINGS = (4, 5, 6, 7)
 PRIOR_WEIGHT = 3.0
 #: Taken from each word's log-odds, so that weak evidence, however often repeated, is no passage.
 DRIFT = 1.5
+#: Bins for each unit of a word's score, where the scores of harmless texts are summed up.
+BINS = 256
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -160,16 +162,18 @@ def _surprise(passages: Passages, lengths: np.ndarray, chance: tuple[float, floa
     return scale * passages.score - size - np.log(np.maximum(lengths[passages.text], 1))
 
 
-def _chance(word_scores: np.ndarray, best: np.ndarray, lengths: np.ndarray) -> tuple[float, float]:
+def _chance(word_scores: np.ndarray, counts: np.ndarray, best: np.ndarray, lengths: np.ndarray) -> tuple[float, float]:
     """Scale and log size factor of the distribution of harmless texts' best passages.
 
-    The scale makes the mean of exp(scale * score) over harmless words 1; the
+    The scale makes the mean of exp(scale * score) over harmless words 1, where
+    ``counts`` tells how many words have each of the ``word_scores``; the
     factor makes the expected count at their median best passage log 2.
     """
     low, high = 1e-3, 20.0
     for _ in range(60):
         middle = (low + high) / 2
-        low, high = (middle, high) if np.exp(np.minimum(middle * word_scores, 50)).mean() < 1 else (low, middle)
+        mean = np.average(np.exp(np.minimum(middle * word_scores, 50)), weights=counts)
+        low, high = (middle, high) if mean < 1 else (low, middle)
     return low, float(np.median(low * best - np.log(np.maximum(lengths, 1)))) + float(np.log(np.log(2)))
 
 
@@ -217,12 +221,14 @@ def fit(labelled: DataFrame) -> Model | None:
         for batch in slices(batches):
             words, scores, passages = _strength(batch, counts, base)
             held = [np.split(v, np.searchsorted(passages.text, np.arange(1, batch.num_rows))) for v in passages]
-            sample = [scores[a:b][:: max(1, (b - a) // 50)] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
-            lists = [pa.array([v.tolist() for v in column], pa.list_(pa.float64())) for column in (held[3], sample)]
+            binned = np.rint(scores * BINS).astype(np.int32)
+            spread = [np.unique(binned[a:b], return_counts=True) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
+            lists = [pa.array([v.tolist() for v in held[3]], pa.list_(pa.float64()))]
+            lists += [pa.array([v.tolist() for v in column], pa.list_(pa.int32())) for column in zip(*spread, strict=True)]
             columns = [batch.column("toxic").cast(pa.int64()), pa.array(np.diff(words.first)), *lists]
-            yield pa.RecordBatch.from_arrays(columns, ["toxic", "n_words", "passages", "words"])
+            yield pa.RecordBatch.from_arrays(columns, ["toxic", "n_words", "passages", "bins", "counts"])
 
-    schema = "toxic long, n_words long, passages array<double>, words array<double>"
+    schema = "toxic long, n_words long, passages array<double>, bins array<int>, counts array<int>"
     rest = labelled.where(part == 0).select("text", "toxic").mapInArrow(measure, schema).toPandas()
     rest = rest[rest["n_words"] > 0]
     lengths, labels = rest["n_words"].to_numpy(), rest["toxic"].to_numpy()
@@ -230,7 +236,9 @@ def fit(labelled: DataFrame) -> Model | None:
     if not len(harmless):
         return None
     best = np.array([max(p, default=0.0) for p in harmless["passages"]])
-    chance = _chance(np.concatenate(harmless["words"].to_list()), best, harmless["n_words"].to_numpy())
+    bins, at = np.unique(np.concatenate(harmless["bins"].to_list()), return_inverse=True)
+    held_words = np.bincount(at, np.concatenate(harmless["counts"].to_list()))
+    chance = _chance(bins / BINS, held_words, best, harmless["n_words"].to_numpy())
     sizes = [len(p) for p in rest["passages"]]
     scores = np.concatenate([np.zeros(0), *rest["passages"]])
     passages = Passages(np.repeat(np.arange(len(rest)), sizes), scores, scores, scores)

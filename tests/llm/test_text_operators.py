@@ -9,7 +9,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from profitlens.llm.archives import read_packages, with_references, write_packages
 from profitlens.llm.chat import conversation_digests
@@ -18,7 +20,7 @@ from profitlens.llm.near_duplicates import near_duplicates
 from profitlens.llm.range_coder import decode_segment, encode_segment
 from profitlens.llm.sentence_pieces import PieceVocabulary, decode_pieces, encode_pieces, piece_model
 from profitlens.llm.token_store import read_token_files, write_token_files
-from profitlens.llm.toxicity import key_counts
+from profitlens.llm.toxicity import _strength, fit, key_counts
 
 RANDOM = random.Random(5)
 WORDS = ["".join(RANDOM.choices("abcdeé", k=RANDOM.randint(1, 7))) for _ in range(400)]
@@ -143,3 +145,15 @@ def test_no_two_words_share_toxicity_counts(spark):
         toxic.update(held if label else ())
     found = key_counts(spark.createDataFrame(rows, "text string, toxic int")).collect()
     assert Counter((r.documents, r.toxic) for r in found) == Counter((n, toxic[key]) for key, n in documents.items())
+
+
+def test_chance_is_fitted_on_every_word_of_long_texts(spark):
+    strong = [f"{n:02d}vile" for n in range(20)]
+    rows = [(i, " ".join(strong), 1) for i in range(40)]
+    rows += [(i, " ".join(strong[i % 20] if n % 50 == 7 else "calm" for n in range(1000)), 0) for i in range(40, 80)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit(labelled)
+    rest = labelled.where((F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0) & (F.col("toxic") == 0)).collect()
+    _, scores, _ = _strength(pa.RecordBatch.from_pydict({"text": [r.text for r in rest]}), model.counts, model.base)
+    assert scores.max() > 0
+    assert np.exp(model.chance[0] * scores).mean() == pytest.approx(1, abs=0.02)
