@@ -8,9 +8,10 @@ top-k plans instead of one window over a whole group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from profitlens.functions.measures import revenue, supply_cost
 from profitlens.operators.strategy import top_k_per_group
 
 NATION = ("s_nationkey", "n_name")
@@ -123,3 +124,48 @@ def presentation_order(report: DataFrame) -> DataFrame:
 def losing_nation_years(report: DataFrame) -> DataFrame:
     """Report rows whose total profit is negative."""
     return report.where(F.col("total_profit") < 0)
+
+
+def change_causes(lines: DataFrame, smallest: float = 0.005) -> DataFrame:
+    """Each nation's change in profit since the year before, split by cause.
+
+    For a part sold in both years, the quantity sold now is priced as the year
+    before to tell the effects of selling prices, unit costs and quantities
+    apart; the whole change of any other part is the range's. Lines with an
+    unknown profit are left out, as are years without lines in the year before.
+    Effects smaller than ``smallest`` are rounding and become 0.
+
+    Each year's totals per part are also counted as the next year's past, so one
+    aggregate brings both years of a part together, without a join.
+    """
+    known = lines.where(F.col("profit_margin").isNotNull())
+    totals = known.groupBy(*NATION, F.year("o_orderdate").alias("order_year"), "l_partkey").agg(
+        F.sum("l_quantity").cast("decimal(38,4)").alias("quantity"), F.sum(revenue()).alias("revenue"), F.sum(supply_cost()).alias("cost")
+    )
+    measures = ("quantity", "revenue", "cost")
+    when = F.explode(F.array(F.lit(0), F.lit(1))).alias("past")
+    both = totals.select(*NATION, "l_partkey", "order_year", *measures, when).withColumn("order_year", F.col("order_year") + F.col("past"))
+    sides = [
+        F.coalesce(F.sum(F.when(F.col("past") == past, F.col(m))), F.lit(0)).cast("decimal(38,4)").alias(f"{m}_{past}")
+        for past in (0, 1)
+        for m in measures
+    ]
+    parts = both.groupBy(*NATION, "order_year", "l_partkey").agg(*sides, F.min("past").alias("first"), F.max("past").alias("last"))
+    change = (F.col("revenue_0") - F.col("cost_0")) - (F.col("revenue_1") - F.col("cost_1"))
+    sold_twice = (F.col("quantity_0") != 0) & (F.col("quantity_1") != 0)
+    r0, c0, r1, c1 = (F.col(c).cast("double") for c in ("revenue_1", "cost_1", "revenue_0", "cost_0"))
+    growth = F.when(sold_twice, F.col("quantity_0").cast("double") / F.col("quantity_1").cast("double"))
+    effects = {"price_effect": r1 - r0 * growth, "cost_effect": c0 * growth - c1, "quantity_effect": (r0 - c0) * (growth - 1)}
+
+    def total(effect: Column) -> Column:
+        summed = F.coalesce(F.sum(effect), F.lit(0.0))
+        return F.when(F.abs(summed) < smallest, 0.0).otherwise(summed)
+
+    nations = parts.groupBy(*NATION, "order_year").agg(
+        F.sum(change).cast("decimal(38,4)").alias("profit_change"),
+        *[total(effect).alias(name) for name, effect in effects.items()],
+        F.sum(F.when(sold_twice, F.lit(0)).otherwise(change)).cast("decimal(38,4)").alias("range_effect"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+    )
+    return nations.where("first = 0 and last = 1").drop("first", "last")

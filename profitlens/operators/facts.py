@@ -4,7 +4,9 @@ The fact join is where scale is decided. Lines are the largest table; the
 dimension of matching offers is usually small. When the measured dimension
 fits the broadcast threshold it is broadcast and the lines are only streamed
 through a hash lookup: no shuffle of the largest table. Otherwise both sides
-are shuffled on (part, supplier) and adaptive execution splits any hot key.
+are shuffled on (part, supplier) and adaptive execution splits any hot key. The
+keys of the matching parts are far smaller than their offers; when they fit, they
+are broadcast first, so only lines of matching parts reach that shuffle.
 The order join then sees only the matched lines; order headers are never
 broadcast by us, since they grow with the data.
 """
@@ -28,15 +30,22 @@ def join_lines(
     strategy: str = "auto",
     line_columns: Sequence[str] = (),
     broadcast_limit: int | None = None,
+    part_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Each line joined to the dimension rows of its own (part, supplier) pair.
 
     A line whose pair has no dimension row is dropped; a pair offered twice
     doubles the line. Columns: the dimension's, then l_orderkey, l_partkey,
     l_extendedprice, l_discount, l_quantity and any requested line columns.
+    ``part_keys`` may hold the keys of the matching parts (one column). It is used
+    to reduce the lines when the dimension is too large to broadcast.
     """
     lines = lineitem.select("l_orderkey", "l_partkey", "l_suppkey", "l_extendedprice", "l_discount", "l_quantity", *line_columns)
-    dim, _ = choose_broadcast(dimension, strategy, broadcast_limit)
+    dim, taken = choose_broadcast(dimension, strategy, broadcast_limit)
+    if taken == "planner" and part_keys is not None:
+        keys, taken = choose_broadcast(part_keys.toDF("_matching"), "auto", broadcast_limit)
+        if taken == "broadcast":
+            lines = lines.join(keys, F.col("l_partkey") == F.col("_matching"), "left_semi")
     on = (F.col("l_partkey") == F.col("p_partkey")) & (F.col("l_suppkey") == F.col("ps_suppkey"))
     return lines.join(dim, on, "inner").select(*dimension.columns, *LINE_MEASURES, *line_columns)
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profitlens.functions.measures import calendar_month, calendar_year, revenue, whole_days_between
+from profitlens.functions.measures import calendar_month, calendar_year, revenue, supply_cost, whole_days_between
 
 NATION_YEAR = ("s_nationkey", "n_name", "order_year")
 
@@ -225,3 +225,15 @@ def report_changes(
         .where(F.col("status").isNotNull())
         .select(*key_cols, f"before_{value}", f"after_{value}", "status")
     )
+
+
+def profit_at_lowest_cost(lines: DataFrame) -> DataFrame:
+    """The report beside what it would be had every line been bought at ``lowest_cost``, and the gain.
+
+    Lines with an unknown profit count on neither side.
+    """
+    known = with_order_year(lines.where(F.col("profit_margin").isNotNull()))
+    at_lowest = revenue() - supply_cost("lowest_cost", "l_quantity")
+    totals = known.groupBy(*NATION_YEAR).agg(F.sum("profit_margin").alias("total_profit"), F.sum(at_lowest).alias("profit_at_lowest_cost"))
+    gain = (F.col("profit_at_lowest_cost") - F.col("total_profit")).cast("decimal(38,4)")
+    return totals.withColumn("gain", gain)

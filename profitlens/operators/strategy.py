@@ -55,6 +55,11 @@ def _variable_bytes(field: T.StructField) -> Column | None:
         return F.coalesce(F.ceil(F.octet_length(c) / F.lit(8)) * F.lit(8), F.lit(0))
     if isinstance(dt, T.DecimalType) and dt.precision > 18:
         return F.lit(16)
+    if isinstance(dt, T.ArrayType) and isinstance(dt.elementType, T.StructType):
+        inner = dt.elementType.fields
+        if not any(isinstance(f.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)) for f in inner):
+            # an offset, null bits and at most two words for each field
+            return F.coalesce(F.size(c) * F.lit(16 + 16 * len(inner)), F.lit(0)) + F.lit(16)
     if isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):
         raise TypeError(f"cannot bound the size of nested column {field.name}")
     return None

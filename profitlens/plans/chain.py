@@ -28,22 +28,31 @@ from profitlens.sources.tables import SourceFrames
 
 @dataclass(frozen=True)
 class ChainOptions:
-    """How to build the chain: the word, the fact-join strategy and extra columns to carry."""
+    """How to build the chain: the word, the fact-join strategy and the columns to carry.
+
+    Without ``part_name`` the lines come without p_name, which makes the dimension smaller.
+    """
 
     word: str | None = "green"
     strategy: str = "auto"
+    part_name: bool = True
     part_columns: Sequence[str] = ()
     line_columns: Sequence[str] = ()
     nation_columns: Sequence[str] = ()
 
 
 def dimension_of(src: SourceFrames, opts: ChainOptions) -> DataFrame:
-    return supply_dimension(src.part, src.partsupp, src.supplier, src.nation, opts.word, opts.part_columns, opts.nation_columns)
+    dim = supply_dimension(src.part, src.partsupp, src.supplier, src.nation, opts.word, opts.part_columns, opts.nation_columns)
+    return dim if opts.part_name else dim.drop("p_name")
+
+
+def _part_keys(src: SourceFrames, opts: ChainOptions) -> DataFrame | None:
+    return None if opts.word is None else matching_parts(src.part, opts.word).select("p_partkey")
 
 
 def matched_lines(src: SourceFrames, opts: ChainOptions) -> DataFrame:
     """Lines joined to the supply dimension (no order date yet)."""
-    return join_lines(dimension_of(src, opts), src.lineitem, opts.strategy, opts.line_columns)
+    return join_lines(dimension_of(src, opts), src.lineitem, opts.strategy, opts.line_columns, part_keys=_part_keys(src, opts))
 
 
 def enriched_lines(src: SourceFrames, opts: ChainOptions) -> DataFrame:
@@ -56,6 +65,16 @@ def profit_lines(src: SourceFrames, opts: ChainOptions) -> DataFrame:
     return with_profit(enriched_lines(src, opts))
 
 
+def lines_with_lowest_cost(src: SourceFrames, opts: ChainOptions) -> DataFrame:
+    """Profit lines with ``lowest_cost``, the least known unit cost in any offer of the line's part."""
+    keys = matching_parts(src.part, opts.word).select(F.col("p_partkey").alias("_part"))
+    offers = keys.join(src.partsupp, F.col("_part") == F.col("ps_partkey"))
+    lowest = offers.groupBy("_part").agg(F.min("ps_supplycost").alias("lowest_cost"))
+    dim = dimension_of(src, opts)
+    dim = dim.join(lowest, F.col("p_partkey") == F.col("_part")).select(*dim.columns, "lowest_cost")
+    return with_profit(with_order_date(join_lines(dim, src.lineitem, opts.strategy, part_keys=_part_keys(src, opts)), src.orders))
+
+
 def distinct_copy_profit_lines(src: SourceFrames, opts: ChainOptions) -> DataFrame:
     """Profit lines in which exact copies of order lines and of order headers count once.
 

@@ -28,10 +28,9 @@ from profitlens.operators.reports import profit_by_nation_year
 from profitlens.operators.strategy import FACT_JOIN_STRATEGIES
 from profitlens.plans.chain import ChainOptions, profit_lines
 from profitlens.plans.inputs import publish_folder
-from profitlens.plans.publish import materialize, stored_layout, table_format, write_report, write_report_files
+from profitlens.plans.publish import materialize, scratch_table, stored_layout, table_format, write_report, write_report_files
 from profitlens.plans.profit_reports import profit_by_nation_year as report_at
 from profitlens.sources.checks import require_source_columns, source_row_counts
-from profitlens.sources.scratch import fresh_work_path
 from profitlens.sources.tables import SourceFrames, SourceLocation, load_sources
 
 DEFAULT_TARGET = "profit_margin_by_nation_and_year"
@@ -110,8 +109,7 @@ def run_profit_job(spark: SparkSession, settings: JobSettings, diagnostics: bool
 
 def _run_settings(spark: SparkSession, folder: str, word: str, label: str) -> JobSettings:
     namespace = publish_folder(spark, folder)
-    path = fresh_work_path(spark, label)
-    table = "default." + path.rsplit("/", 1)[-1].replace("-", "_")
+    table, path = scratch_table(spark, label)
     return JobSettings(source_namespace=namespace, word=word, target_table=table, target_path=path)
 
 
@@ -137,7 +135,7 @@ def profit_job_rerun(spark: SparkSession, folder: str, word: str = DEFAULT_WORD)
 
 def sink_default_format(spark: SparkSession, source: SourceLocation | str, word: str = DEFAULT_WORD) -> DataFrame:
     """Store the report without naming a format while the session's default is ORC; return it with ``table_format``."""
-    table, path = _scratch_table(spark, "sink-default")
+    table, path = scratch_table(spark, "sink-default")
     before = spark.conf.get("spark.sql.sources.default")
     spark.conf.set("spark.sql.sources.default", "orc")
     try:
@@ -163,14 +161,9 @@ def profit_report_cached(spark: SparkSession, source: SourceLocation | str, word
         release(sources)
 
 
-def _scratch_table(spark: SparkSession, label: str) -> tuple[str, str]:
-    path = fresh_work_path(spark, label)
-    return "default." + path.rsplit("/", 1)[-1].replace("-", "_"), path
-
-
 def sink_overwrite_table(spark: SparkSession, source: SourceLocation | str, first_word: str = "rose", word: str = DEFAULT_WORD) -> DataFrame:
     """Write the ``first_word`` report to a new table, overwrite it with the ``word`` report, read it back."""
-    table, path = _scratch_table(spark, "sink-overwrite")
+    table, path = scratch_table(spark, "sink-overwrite")
     write_report(report_at(spark, source, first_word), table, path)
     write_report(report_at(spark, source, word), table, path)
     return spark.table(table)
@@ -178,7 +171,7 @@ def sink_overwrite_table(spark: SparkSession, source: SourceLocation | str, firs
 
 def sink_empty_report(spark: SparkSession, source: SourceLocation | str, word: str = DEFAULT_WORD, empty_word: str = "gr_en") -> DataFrame:
     """Overwrite a stored report with an empty one; the table stays, empty, with its schema."""
-    table, path = _scratch_table(spark, "sink-empty")
+    table, path = scratch_table(spark, "sink-empty")
     write_report(report_at(spark, source, word), table, path)
     write_report(report_at(spark, source, empty_word), table, path)
     return spark.table(table)
@@ -186,7 +179,7 @@ def sink_empty_report(spark: SparkSession, source: SourceLocation | str, word: s
 
 def sink_single_file(spark: SparkSession, source: SourceLocation | str, word: str = DEFAULT_WORD) -> DataFrame:
     """Write the report twice to one table; return its row, file and partition-column counts."""
-    table, path = _scratch_table(spark, "sink-single")
+    table, path = scratch_table(spark, "sink-single")
     report = report_at(spark, source, word)
     write_report(report, table, path)
     write_report(report, table, path)

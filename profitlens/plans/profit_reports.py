@@ -11,13 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from profitlens import DEFAULT_WORD
+from profitlens.functions.measures import name_contains
+from profitlens.functions.spelling import with_plain_form
 from profitlens.operators import analytics, audits, reports, sampling
 from profitlens.plans.chain import ChainOptions, distinct_copy_profit_lines, profit_lines, word_profit_lines
 from profitlens.sources.tables import SourceLocation, load_sources
 
 
 def _lines(spark: SparkSession, source: SourceLocation | str, word: str | None, **extra) -> DataFrame:
-    return profit_lines(load_sources(spark, source), ChainOptions(word=word, **extra))
+    return profit_lines(load_sources(spark, source), ChainOptions(word=word, **{"part_name": False, **extra}))
 
 
 def profit_by_nation_year(spark: SparkSession, source: SourceLocation | str, word: str = DEFAULT_WORD, strategy: str = "auto") -> DataFrame:
@@ -166,7 +168,7 @@ def top_suppliers_per_nation(spark: SparkSession, source: SourceLocation | str,
 
 def top_parts_by_profit(spark: SparkSession, source: SourceLocation | str, word: str = DEFAULT_WORD, k: int = 10) -> DataFrame:
     """The k matching parts that earned the most profit."""
-    return analytics.top_parts_by_profit(_lines(spark, source, word), k)
+    return analytics.top_parts_by_profit(_lines(spark, source, word, part_name=True), k)
 
 
 def report_preview(spark: SparkSession, source: SourceLocation | str, word: str = DEFAULT_WORD, rows: int = 20) -> DataFrame:
@@ -195,3 +197,16 @@ def profit_copy_inflation(spark: SparkSession, source: SourceLocation | str, wor
     """
     deduplicated = profit_by_nation_year_deduplicated(spark, source, word)
     return reports.report_changes(deduplicated, profit_by_nation_year(spark, source, word))
+
+
+def parts_missed_by_spelling(spark: SparkSession, source: SourceLocation | str, word: str = DEFAULT_WORD) -> DataFrame:
+    """Parts that the name filter misses only by their spelling, with their profit (NULL without a priced line).
+
+    Their plain name contains ``word``, their stored name does not.
+    """
+    src = load_sources(spark, source)
+    unmatched = src.part.select("p_partkey", "p_name").where(~name_contains("p_name", word))
+    missed = with_plain_form(unmatched, "p_name", "plain_name").where(name_contains("plain_name", word)).drop("plain_name")
+    lines = profit_lines(src.replace(part=missed.dropDuplicates(["p_partkey"])), ChainOptions(word=None, part_name=False))
+    profits = reports.total_profit_by(lines, ["p_partkey"])
+    return missed.join(profits, "p_partkey", "left")

@@ -11,29 +11,53 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from profitlens.sources.scratch import fresh_work_path
 
-
 #: Formats that keep plain files. Others have a log of their own, and replace a table in one step.
 FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
 
 
-def write_report_files(report: DataFrame, table: str, path: str | None = None, output_format: str | None = None) -> str:
-    """Write ``report`` as one file to a new folder for ``table``; return the folder. The table is left as it is.
-
-    The folder lies under ``path``, or else beside the tables of the table's database.
-    """
-    spark = report.sparkSession
+def new_table_folder(spark: SparkSession, table: str, path: str | None = None) -> str:
+    """An unused folder for the next files of ``table``, under ``path`` or else beside the tables of its database."""
     if path is None:
         database = table.rpartition(".")[0] or spark.catalog.currentDatabase()
         path = f"{spark.catalog.getDatabase(database).locationUri}/{table.rpartition('.')[2]}-files"
-    folder = f"{path.rstrip('/')}/report-{uuid.uuid4().hex}"
+    return f"{path.rstrip('/')}/report-{uuid.uuid4().hex}"
+
+
+def write_report_files(report: DataFrame, table: str, path: str | None = None, output_format: str | None = None) -> str:
+    """Write ``report`` as one file to a new folder for ``table``; return the folder. The table is left as it is."""
+    folder = new_table_folder(report.sparkSession, table, path)
     writer = report.coalesce(1).write
     (writer.format(output_format) if output_format else writer).save(folder)
     return folder
 
 
+def turn_table(spark: SparkSession, table: str, folder: str, columns: list[tuple[str, str]], kind: str) -> None:
+    """Point ``table`` at the complete files in ``folder``; create it when absent, or anew when its columns or format differ."""
+    folder = folder.replace("'", "\\'")
+    if spark.catalog.tableExists(table):
+        if spark.table(table).dtypes == columns and table_format(spark, table) == kind:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+            spark.sql(f"REFRESH TABLE {table}")
+            return
+        spark.sql(f"DROP TABLE {table}")
+    declared = ", ".join(f"`{name}` {dtype}" for name, dtype in columns)
+    spark.sql(f"CREATE TABLE {table} ({declared}) USING {kind} LOCATION '{folder}'")
+
+
+def write_table(frame: DataFrame, table: str, path: str | None = None) -> None:
+    """Create ``table`` or replace it wholly with ``frame``, as Parquet files written in parallel.
+
+    ``frame`` may be computed from the table itself: its files stay until the new ones are complete.
+    """
+    folder = new_table_folder(frame.sparkSession, table, path)
+    frame.write.parquet(folder)
+    turn_table(frame.sparkSession, table, folder, frame.dtypes, "parquet")
+
+
 def write_report(report: DataFrame, table: str, path: str | None = None, output_format: str | None = None) -> None:
     """Create ``table`` or replace it wholly (rows and schema) with ``report`` as one file.
 
@@ -52,21 +76,23 @@ def write_report(report: DataFrame, table: str, path: str | None = None, output_
         writer = report.coalesce(1).write.mode("overwrite").format(kind)
         (writer.option("path", path) if path else writer).saveAsTable(table)
         return
-    folder = write_report_files(report, table, path, kind).replace("'", "\\'")
-    if spark.catalog.tableExists(table):
-        if spark.table(table).dtypes == report.dtypes and table_format(spark, table) == kind:
-            spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
-            spark.sql(f"REFRESH TABLE {table}")
-            return
-        spark.sql(f"DROP TABLE {table}")
-    columns = ", ".join(f"`{name}` {dtype}" for name, dtype in report.dtypes)
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING {kind} LOCATION '{folder}'")
+    folder = write_report_files(report, table, path, kind)
+    turn_table(spark, table, folder, report.dtypes, kind)
 
 
 def table_format(spark: SparkSession, table: str) -> str:
     """The format in which a table is stored, in lower case."""
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Provider'")
-    return described.first()["data_type"].lower()
+    return _described(spark, table, "Provider").lower()
+
+
+def table_folder(spark: SparkSession, table: str) -> str:
+    """The folder that holds a table's files."""
+    return _described(spark, table, "Location")
+
+
+def _described(spark: SparkSession, table: str, what: str) -> str:
+    # the details of the table come after its columns, one of which may have the same name
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == what).collect()[-1]["data_type"]
 
 
 def stored_layout(spark: SparkSession, table: str) -> DataFrame:
@@ -75,8 +101,6 @@ def stored_layout(spark: SparkSession, table: str) -> DataFrame:
     File and partition counts come from catalog metadata; the row count is a
     distributed count.
     """
-    from pyspark.sql import functions as F
-
     stored = spark.table(table)
     files = len(stored.inputFiles())
     partition_columns = sum(1 for c in spark.catalog.listColumns(table) if c.isPartition)
@@ -85,6 +109,12 @@ def stored_layout(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+def scratch_table(spark: SparkSession, label: str) -> tuple[str, str]:
+    """The name of a new table, and a path for its files in the shared work folder."""
+    path = fresh_work_path(spark, label)
+    return "default." + path.rsplit("/", 1)[-1].replace("-", "_"), path
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared work folder and read it back.
 

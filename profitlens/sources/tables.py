@@ -26,6 +26,8 @@ JOB_TABLES: dict[str, str] = {
     "partsupp": "part_offers",
 }
 REGION_TABLE = "region_codes"
+#: Tables that only some results read: corrections of the orders, and the offers' costs with their periods.
+EXTRA_TABLES = {"region": REGION_TABLE, "changes": "order_changes", "costs": "offer_costs"}
 
 _money = T.DecimalType(15, 2)
 
@@ -91,6 +93,31 @@ DECLARED_SCHEMAS: dict[str, T.StructType] = {
             T.StructField("o_comment", T.StringType()),
         ]
     ),
+    "order_changes": T.StructType(
+        [
+            T.StructField("ch_changekey", T.LongType()),
+            T.StructField("ch_orderkey", T.LongType()),
+            T.StructField("ch_removed", T.BooleanType()),
+            T.StructField("ch_custkey", T.LongType()),
+            T.StructField("ch_orderstatus", T.StringType()),
+            T.StructField("ch_totalprice", _money),
+            T.StructField("ch_orderdate", T.DateType()),
+            T.StructField("ch_orderpriority", T.StringType()),
+            T.StructField("ch_clerk", T.StringType()),
+            T.StructField("ch_shippriority", T.IntegerType()),
+            T.StructField("ch_comment", T.StringType()),
+        ]
+    ),
+    "offer_costs": T.StructType(
+        [
+            T.StructField("oc_costkey", T.LongType()),
+            T.StructField("oc_partkey", T.LongType()),
+            T.StructField("oc_suppkey", T.LongType()),
+            T.StructField("oc_validfrom", T.DateType()),
+            T.StructField("oc_validto", T.DateType()),
+            T.StructField("oc_supplycost", _money),
+        ]
+    ),
     "order_lines": T.StructType(
         [
             T.StructField("l_orderkey", T.LongType()),
@@ -187,7 +214,7 @@ def read_parquet_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 class SourceFrames:
-    """The profit job's sources by role: lineitem, orders, part, supplier, nation, partsupp and region.
+    """The sources by role: lineitem, orders, part, supplier, nation, partsupp, region, changes and costs.
 
     Each is a DataFrame, or a function that opens one when the source is first
     used, so a result needs only the tables that it reads.
@@ -217,7 +244,7 @@ def load_sources(
     where: SourceLocation | str,
     table_names: dict[str, str] | None = None,
 ) -> SourceFrames:
-    """The job's sources and the region codes at a location; each is opened on first use."""
+    """Every source table at a location; each is opened on first use."""
     location = SourceLocation.of(where)
-    names = {**JOB_TABLES, "region": REGION_TABLE, **(table_names or {})}
+    names = {**JOB_TABLES, **EXTRA_TABLES, **(table_names or {})}
     return SourceFrames(**{role: partial(location.read, spark, table) for role, table in names.items()})
