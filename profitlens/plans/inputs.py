@@ -23,16 +23,21 @@ from profitlens.sources.tables import (
 def scan_role(spark: SparkSession, source: SourceLocation | str, role: str) -> DataFrame:
     """The columns the job needs from one source, with their declared types.
 
-    A Parquet folder is read with the declared schema, so no footer is
-    inferred and only those columns are decoded. A catalog table must already
+    A missing column is an error. A Parquet folder is read with the declared
+    schema and only those columns are decoded. A catalog table must already
     carry the declared types; nothing is cast, so nothing can be rounded.
     """
     location = SourceLocation.of(source)
     table = JOB_TABLES[role]
     declared = job_schema(role)
+    stored = location.read(spark, table)
+    missing = [f"{table}.{name}" for name in declared.fieldNames() if name not in stored.columns]
+    if missing:
+        # a declared schema would turn them into NULLs
+        raise checks.MissingSourceColumns("missing source columns: " + ", ".join(missing))
     if location.folder is not None:
         return location.read(spark, table, declared)
-    frame = location.read(spark, table).select(*declared.fieldNames())
+    frame = stored.select(*declared.fieldNames())
     wrong = [f"{a.name}: {a.dataType.simpleString()}" for a, b in zip(frame.schema.fields, declared.fields) if a.dataType != b.dataType]
     if wrong:
         raise TypeError(f"{table} has undeclared types: {', '.join(wrong)}")

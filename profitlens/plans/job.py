@@ -55,7 +55,8 @@ class JobSettings:
 
     def __post_init__(self) -> None:
         _non_empty("source_namespace", self.source_namespace)
-        _non_empty("word", self.word)
+        if not isinstance(self.word, str) or not self.word:  # a space is a word that names may contain
+            raise ValueError(f"word must be a non-empty string, not {self.word!r}")
         _non_empty("target_table", self.target_table)
         if self.output_format is not None:
             _non_empty("output_format", self.output_format)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +19,10 @@ SCHEMA_CHECK_SCHEMA = T.StructType(
 )
 
 
+#: Spark's conditions for a table, schema or path that does not exist.
+_ABSENT = ("TABLE_OR_VIEW_NOT_FOUND", "SCHEMA_NOT_FOUND", "PATH_NOT_FOUND")
+
+
 class MissingSourceColumns(ValueError):
     """A source table or a column the job needs is missing."""
 
@@ -25,8 +30,8 @@ class MissingSourceColumns(ValueError):
 def _table_schema(spark: SparkSession, location: SourceLocation, table: str) -> T.StructType | None:
     try:
         return location.read(spark, table).schema
-    except Exception as err:  # Spark raises AnalysisException for absent tables and paths
-        if "NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
+    except AnalysisException as err:
+        if err.getCondition() in _ABSENT:
             return None
         raise
 

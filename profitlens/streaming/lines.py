@@ -18,25 +18,26 @@ from profitlens.operators.supply import supply_dimension
 from profitlens.sources.tables import DECLARED_SCHEMAS, SourceFrames
 
 
-def stored_lines(folder: str) -> str:
-    """A pattern for the order lines of a source folder, be they one file or a folder of files.
+def stored_lines(folder: str, table: str = "order_lines") -> str:
+    """A pattern for the order lines (or another table) of a source folder, be they one file or a folder of files.
 
     A stream lists the files that its path names; a pattern matches either layout.
     """
-    return f"{folder.rstrip('/')}/{{order_lines.parquet}}"
+    return f"{folder.rstrip('/')}/{{{table}.parquet}}"
 
 
 def read_line_stream(
     spark: SparkSession,
     folder: str,
     max_files_per_trigger: int | None = None,
+    table: str = "order_lines",
 ) -> DataFrame:
     """A stream of order lines from the Parquet files arriving in ``folder``, a path or a pattern of paths.
 
     Files are taken oldest first; ``max_files_per_trigger`` bounds each
-    micro-batch.
+    micro-batch. ``table`` names another table whose rows arrive there.
     """
-    reader = spark.readStream.schema(DECLARED_SCHEMAS["order_lines"])
+    reader = spark.readStream.schema(DECLARED_SCHEMAS[table])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
