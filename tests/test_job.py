@@ -9,10 +9,10 @@ import pytest
 
 from profitlens.plans import inputs, job, stages
 from profitlens.plans.publish import stored_layout, write_report, write_report_files
-from profitlens.plans.profit_reports import profit_by_nation_year
+from profitlens.plans.profit_reports import profit_by_nation_year, report_preview
 from profitlens.sources.checks import MissingSourceColumns, require_source_columns
 from profitlens.sources.scratch import fresh_work_path
-from profitlens.sources.tables import SourceLocation
+from profitlens.sources.tables import JOB_COLUMNS, JOB_TABLES, SourceLocation
 from tests.edge_tables import EXPECTED_REPORT
 
 
@@ -116,6 +116,26 @@ def test_missing_column_stops_before_reading(spark, edge_dir, tmp_path):
     assert check[("order_lines", "l_quantity")] == (True, "decimal(15,2)")
 
 
+@pytest.mark.parametrize("role", ["lineitem", "part", "supplier", "partsupp", "orders", "nation"])
+def test_a_scan_without_a_needed_column_is_an_error(spark, edge_dir, tmp_path, role):
+    table, column = JOB_TABLES[role], JOB_COLUMNS[role][-1]
+    spark.read.parquet(f"{edge_dir}/{table}.parquet").drop(column).write.parquet(f"{tmp_path}/{table}.parquet")
+    with pytest.raises(MissingSourceColumns, match=f"{table}.{column}"):
+        getattr(inputs, f"scan_{role}")(spark, str(tmp_path))
+
+
+def test_preview_prints_the_rows_it_returns(spark, edge_dir, capsys):
+    shown = report_preview(spark, edge_dir, rows=3).collect()
+    printed = [line.split("|")[1:-1] for line in capsys.readouterr().out.splitlines() if line.startswith("|")][1:]
+    assert [[cell.strip() for cell in row] for row in printed] == [["NULL" if v is None else str(v) for v in row] for row in shown]
+    assert len(shown) == 3 and {tuple(r) for r in shown} <= set(EXPECTED_REPORT)
+    assert rows(report_preview(spark, edge_dir)) == sorted(EXPECTED_REPORT, key=repr)
+
+
+def test_a_space_is_a_word(spark):
+    assert job.JobSettings(source_namespace="src", word=" ").word == " "
+
+
 def test_missing_offers_table_is_an_error(spark, edge_dir, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
         inputs.scan_partsupp(spark, str(tmp_path)).collect()

@@ -5,9 +5,13 @@ from __future__ import annotations
 
 import re
 
-from profitlens.plans import profit_reports
-from profitlens.plans.chain import ChainOptions, profit_lines
+from profitlens.operators.facts import join_lines
 from profitlens.operators.reports import profit_by_nation_year
+from profitlens.operators.strategy import measure_frame
+from profitlens.operators.supply import matching_parts
+from profitlens.plans import profit_reports
+from profitlens.plans.by_order import store_by_order
+from profitlens.plans.chain import ChainOptions, dimension_of, profit_lines
 from profitlens.sources.tables import load_sources
 
 
@@ -63,3 +67,26 @@ def test_report_aggregates_partially_before_the_shuffle(spark, sf001):
     text = formatted(profit_reports.profit_by_nation_year(spark, sf001))
     assert text.count("HashAggregate") >= 2
     assert "partial_sum" in text
+
+
+def test_lines_are_reduced_before_they_are_shuffled(spark, sf001):
+    src = load_sources(spark, sf001)
+    keys = matching_parts(src.part, "green").select("p_partkey")
+    dimension = dimension_of(src, ChainOptions(part_name=False))
+    limit = measure_frame(dimension).bytes - 1
+    assert measure_frame(keys).bytes <= limit
+    text = formatted(join_lines(dimension.hint("merge"), src.lineitem, broadcast_limit=limit, part_keys=keys))
+    above_lines = text[: text.index("Scan parquet")]  # the lines are the first input
+    assert above_lines.index("Exchange") < above_lines.index("BroadcastHashJoin LeftSemi")
+
+
+def test_tables_stored_by_order_are_joined_in_place(spark, sf001):
+    src = store_by_order(load_sources(spark, sf001), buckets=8)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables that are large
+    try:
+        text = formatted(profit_lines(src, ChainOptions(strategy="broadcast")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" in text
+    assert "hashpartitioning(l_orderkey" not in text and "hashpartitioning(o_orderkey" not in text

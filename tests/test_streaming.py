@@ -16,7 +16,8 @@ from profitlens.sources.scratch import fresh_work_path
 from profitlens.sources.tables import load_sources
 from profitlens.streaming.daily import start_daily_profit, streaming_daily_profit_watermark
 from profitlens.streaming.line_sink import start_line_profit_sink, streaming_enriched_lines_sink
-from profitlens.streaming.lines import read_line_stream
+from profitlens.streaming.lines import read_line_stream, stored_lines
+from profitlens.streaming.order_arrivals import start_waiting_line_sink
 from profitlens.streaming.report import start_profit_report, streaming_profit_by_nation_year
 from tests.rowsets import diff_rows, spark_rows
 
@@ -129,3 +130,25 @@ def test_streams_read_lines_stored_as_a_folder_of_files(spark, edge_dir, tmp_pat
     for stream in (streaming_profit_by_nation_year, streaming_enriched_lines_sink, streaming_daily_profit_watermark):
         assert diff_rows(spark_rows(stream(spark, str(tmp_path))), spark_rows(stream(spark, edge_dir))) == []
     assert streaming_profit_by_nation_year(spark, str(tmp_path)).count() == 7
+
+
+def test_lines_wait_for_their_orders_and_orders_for_their_lines(spark, edge_dir):
+    sources = load_sources(spark, edge_dir)
+    work = fresh_work_path(spark, "arrivals-test")
+    lines, orders = spark.read.parquet(f"{edge_dir}/order_lines.parquet"), spark.read.parquet(f"{edge_dir}/order_headers.parquet")
+    arrivals = [
+        (lines.where("l_orderkey = 100"), orders.where("o_orderkey = 101")),  # each comes before its other half
+        (lines.where("l_orderkey <> 100 or l_orderkey is null"), orders.limit(0)),
+        (lines.limit(0), orders.where("o_orderkey <> 101 or o_orderkey is null")),
+        (lines.limit(0), orders.where("o_orderkey = 102")),  # delivered again
+    ]
+    counts = []
+    for new_lines, new_orders in arrivals:
+        new_lines.coalesce(1).write.mode("append").parquet(f"{work}/in/order_lines.parquet")
+        new_orders.coalesce(1).write.mode("append").parquet(f"{work}/in/order_headers.parquet")
+        streams = [read_line_stream(spark, stored_lines(f"{work}/in", t), table=t) for t in ("order_lines", "order_headers")]
+        start_waiting_line_sink(*streams, sources, f"{work}/out", f"{work}/checkpoint").awaitTermination()
+        counts.append(spark.read.schema(stages.line_profit(spark, edge_dir).schema).parquet(f"{work}/out").count())
+    assert counts == [0, 2, 10, 11]
+    want = profit_lines(sources.replace(orders=orders.unionByName(orders.where("o_orderkey = 102"))), ChainOptions())
+    assert diff_rows(spark_rows(spark.read.parquet(f"{work}/out")), spark_rows(want)) == []
