@@ -12,8 +12,9 @@ sample of the shingles, the same for all documents, shows this for most of them,
 and only the rest are cut into fragments.
 
 Only the groups are asked for, so pairs within a group that is already joined
-need no look. Each document is first tested against one that many others are close
-to; whatever that leaves apart is tested in full.
+need no look. In a few turns, each document is tested against the closest one that it
+meets of another group. Whatever that leaves apart is tested in full, but for pairs
+that an outline of both sets rules out.
 """
 
 from __future__ import annotations
@@ -33,7 +34,12 @@ from profitlens.llm.words import find_words, mixed, shingles, slices, utf8
 #: Fragments in which overlaps are counted.
 OVERLAP_FRAGMENTS = 8
 #: Two to this power is the number of places in which the shingles of a set are counted to bound an overlap.
-BOUND_BITS = 5
+BOUND_BITS = 4
+_COUNTS = tuple(f"count_{i}" for i in range(1 << BOUND_BITS))
+#: How often each document is tested against its closest one before pairs are listed; changes the work, not the result.
+TURNS = 3
+#: The bits that bound how far two sets differ, 64 to a column.
+_BITS = tuple(f"bits_{i}" for i in range(16))
 #: Other orders of the shingles that are tried for a set with many empty fragments.
 ORDERS = 6
 
@@ -186,17 +192,29 @@ def linked_pairs(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFr
     return overlaps.where(F.expr(f"100 * shared >= {percent} * (size_a + size_b - shared)")).select("a", "b")
 
 
-def _first_pairs(company: DataFrame, percent: int) -> DataFrame:
-    """Each document beside one other, which shares most fragments with it among those with most company in a fragment."""
-    total = company.groupBy("doc_id").agg(F.sum("met").alias("company"))
-    most = F.max(F.struct("company", -F.col("doc_id"), "n_shingles")).over(Window.partitionBy("signature"))
-    beside = company.join(total, "doc_id").withColumn("most", most).select(
-        "doc_id", "n_shingles", (-F.col("most.col2")).alias("other"), F.col("most.n_shingles").alias("size")
-    )
-    alike_sizes = F.expr(f"100 * least(size, n_shingles) >= {percent} * greatest(size, n_shingles)")
-    shared = beside.where(F.col("doc_id") != F.col("other")).where(alike_sizes)
-    shared = shared.groupBy("doc_id", "n_shingles", "other", "size").agg(F.count("*").alias("n"))
-    closest = shared.groupBy("doc_id", "n_shingles").agg(F.max(F.struct("n", -F.col("other"), "size")).alias("closest"))
+def _grouped(company: DataFrame, labels: DataFrame) -> DataFrame:
+    """``company`` with the ``label`` of each document's group so far."""
+    named = labels.toDF("doc_id", "label")
+    return company.join(named, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+
+
+def _closest_pairs(grouped: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Each document beside the one of another group that it met most often.
+
+    In each fragment it meets a single member of another group: in the first ``turn`` one with
+    much ``company``, then any. Those that it shares rare fragments with, it meets most often. A
+    fragment costs as many rows as it has documents, and no pairs are listed.
+    """
+    weight = F.col("company") if not turn else F.xxhash64(F.lit(turn), "signature", "label")
+    drawn = F.xxhash64(F.lit(turn), "signature", "doc_id")
+    member = F.struct(weight.alias("weight"), "label", drawn.alias("drawn"), "doc_id", "n_shingles")
+    ends = grouped.groupBy("signature").agg(F.min(member).alias("least"), F.max(member).alias("most")).where("least.label <> most.label")
+    other = F.when(F.col("label") != F.col("most.label"), F.col("most")).otherwise(F.col("least"))
+    beside = grouped.join(ends, "signature").select("doc_id", "n_shingles", other.alias("other"))
+    beside = beside.select("doc_id", "n_shingles", F.col("other.doc_id").alias("other"), F.col("other.n_shingles").alias("size"))
+    met = beside.where(F.expr(f"100 * least(size, n_shingles) >= {percent} * greatest(size, n_shingles)"))
+    met = met.groupBy("doc_id", "n_shingles", "other", "size").agg(F.count("*").alias("n"))
+    closest = met.groupBy("doc_id", "n_shingles").agg(F.max(F.struct("n", -F.col("other"), "size")).alias("closest"))
     return closest.select(
         (-F.col("closest.col2")).alias("a"),
         F.col("doc_id").alias("b"),
@@ -205,49 +223,49 @@ def _first_pairs(company: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _remaining_pairs(company: DataFrame, labels: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+def _outlines(fragments: DataFrame) -> DataFrame:
+    """What bounds the overlap of two sets from above: ``doc_id, able`` and the columns of ``_COUNTS`` and ``_BITS``.
+
+    A shingle that no other of these documents has is in no overlap. ``able`` counts the
+    others, and each count those in one part of the shingles' order: the lesser counts of
+    two sets add up to their overlap at least. The bits tell whether a set has an odd number
+    of the shingles that share a bit: two sets differ in one shingle or more for each bit that differs.
+    """
+    grams = fragments.select("doc_id", F.explode("grams").alias("gram"))
+    alone = grams.groupBy("gram").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id")).where("holders = 1")
+    signed = grams.select("doc_id", "gram", F.lit(1).alias("n")).union(alone.select("doc_id", "gram", F.lit(-1)))
+    place = F.shiftrightunsigned("gram", 64 - BOUND_BITS)
+    word, bit = F.shiftrightunsigned("gram", 6) % len(_BITS), F.expr("shiftleft(1L, cast(gram & 63 as int))")
+    counts = [F.coalesce(F.sum(F.when(place == i, F.col("n"))), F.lit(0)).cast("int").alias(c) for i, c in enumerate(_COUNTS)]
+    bits = [F.coalesce(F.bit_xor(F.when((F.col("n") == 1) & (word == i), bit)), F.lit(0)).cast("long").alias(c) for i, c in enumerate(_BITS)]
+    return signed.groupBy("doc_id").agg(F.sum("n").alias("able"), *counts, *bits)
+
+
+def _remaining_pairs(grouped: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """The pairs that share a fragment, may be alike, and lie in different groups so far.
 
-    A shingle that no other of these documents has is in no overlap. The lesser
-    count of the others, place by place in the shingles' order, bounds the overlap
-    of a pair from above, and few pairs of a large group then remain to be tested.
+    Two sets that are alike overlap by ``percent`` of ``100 + percent`` parts of
+    their sizes at least, and differ by the rest at most. Their outlines rule out most others.
     """
-    per_fragment = Window.partitionBy("signature")
-    grouped = (
-        company.join(labels.toDF("doc_id", "label"), "doc_id", "left")
-        .withColumn("label", F.coalesce("label", "doc_id"))
-        .withColumns({"low": F.min("label").over(per_fragment), "high": F.max("label").over(per_fragment)})
-        .where("low < high")
-        .drop("low", "high", "met")
-    )
-    grouped = stored(grouped, "apart")
+    labels = grouped.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    grouped = grouped.join(labels.where("low < high").select("signature"), "signature", "left_semi")
+    grouped = stored(grouped.select("signature", "doc_id", "label", "n_shingles"), "apart")
     open_ids = grouped.select("doc_id").distinct()
-    grams = fragments.join(open_ids, "doc_id", "left_semi").select("doc_id", F.explode("grams").alias("gram"))
-    place = F.shiftrightunsigned("gram", 64 - BOUND_BITS)
-    alone = grams.groupBy("gram").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
-    counts = grams.select("doc_id", place.alias("place"), F.lit(1).alias("n")).union(
-        alone.where("holders = 1").select("doc_id", place, F.lit(-1))
-    )
-    places = [f"place_{i}" for i in range(1 << BOUND_BITS)]
-    held = [F.coalesce(F.sum(F.when(F.col("place") == i, F.col("n"))), F.lit(0)) for i in range(len(places))]
-    common = counts.groupBy("doc_id").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("able"),
-        *[total.alias(name) for total, name in zip(held, places, strict=True)],
-    )
-    able = grouped.join(common, "doc_id").where(F.expr(f"100 * able >= {percent} * n_shingles"))
+    able = grouped.join(_outlines(fragments.join(open_ids, "doc_id", "left_semi")), "doc_id")
+    able = stored(able.where(F.expr(f"100 * able >= {percent} * n_shingles")), "able")
     sizes = able.groupBy("signature", "label").agg(F.count("*").alias("members"))
     largest = sizes.groupBy("signature").agg(F.max(F.struct("members", "label")).alias("largest"), F.count("*").alias("n"))
-    able = able.join(largest.where("n > 1"), "signature").select(
-        "signature", "doc_id", "label", "n_shingles", "able", *places, (F.col("label") != F.col("largest.label")).alias("outside")
-    )
-    able = stored(able, "apart")
+    able = able.join(largest.where("n > 1"), "signature").withColumn("outside", F.col("label") != F.col("largest.label"))
+    able = able.drop("largest", "n")
     x, y = able.where("outside").alias("x"), able.alias("y")
-    most = " + ".join(f"least(x.{place}, y.{place})" for place in places)
+    overlap = " + ".join(f"least(x.{c}, y.{c})" for c in _COUNTS)
+    differing = " + ".join(f"bit_count(x.{c} ^ y.{c})" for c in _BITS)
     may_link = (
         (F.col("x.signature") == F.col("y.signature"))
         & (F.col("x.label") != F.col("y.label"))
         & F.expr(f"{100 + percent} * least(x.able, y.able) >= {percent} * (x.n_shingles + y.n_shingles)")
-        & F.expr(f"{100 + percent} * ({most}) >= {percent} * (x.n_shingles + y.n_shingles)")
+        & F.expr(f"{100 + percent} * ({differing}) <= {100 - percent} * (x.n_shingles + y.n_shingles)")
+        & F.expr(f"{100 + percent} * ({overlap}) >= {percent} * (x.n_shingles + y.n_shingles)")
     )
     return (
         x.join(y, may_link)
@@ -271,6 +289,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     linked with nothing. Rows that repeat a ``doc_id`` each return a row; other
     columns are ignored. No pair is left out and no group is capped.
     """
+    spark = documents.sparkSession
     documents = documents.select("doc_id", "text")
     sets = stored(shingle_sets(documents, width), "sets")
     same_set = ["n_shingles", "sum_a", "sum_b"]
@@ -282,13 +301,20 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     near = stored(documents.join(open_ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near")
     signed = _per_shingle(near, width, "signature", lambda s: np.concatenate([s[:0], *set_signatures(s, percent)]))
     company = signed.withColumn("met", F.count("*").over(Window.partitionBy("signature"))).where("met > 1")
-    company = stored(company, "company")
+    company = stored(company, "met")
+    total = company.groupBy("doc_id").agg(F.sum("met").alias("company"))
+    company = stored(company.drop("met").join(total, "doc_id"), "company")
 
     alike = near.join(company.select("doc_id").distinct(), "doc_id", "left_semi")
     fragments = stored(set_fragments(alike, width), "fragments")
-    links = stored(linked_pairs(_first_pairs(company, percent), fragments, percent), "links")
-    labels = connected_components(links)
-    more = linked_pairs(_remaining_pairs(company, labels, fragments, percent), fragments, percent)
+    labels = spark.createDataFrame([], "node long, component long")
+    for turn in range(TURNS):
+        pairs = _closest_pairs(_grouped(company, labels), percent, turn)
+        links = stored(linked_pairs(pairs, fragments, percent), "links")
+        if links.isEmpty():
+            break
+        labels = connected_components(labels.toDF("a", "b").union(links))
+    more = linked_pairs(_remaining_pairs(_grouped(company, labels), fragments, percent), fragments, percent)
     labels = connected_components(labels.toDF("a", "b").union(more)).toDF("first_id", "label")
 
     named = classes.join(labels, "first_id", "left").select(*same_set, F.coalesce("label", "first_id").alias("label"))
