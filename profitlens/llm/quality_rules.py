@@ -18,8 +18,12 @@ from profitlens.llm.statistics import COUNTS, SHARES, document_counts, shares
 from profitlens.llm.tables import read_table, stored
 
 TREES, TREE_ROWS = 128, 256
-#: The statistics that the trees split: those that describe every text, not only the few with a repeated line.
-SPLIT = [SHARES.index(name) for name in ("symbols", "closed_words", "different_words", "word_length")]
+#: The statistics that each forest splits. Most texts have none of the second kind, and splits at nothing would
+#: drown what the first kind tells, so each kind has a forest and a limit of its own.
+FORESTS = {
+    "oddness": [SHARES.index(name) for name in ("symbols", "closed_words", "different_words", "word_length")],
+    "rare_oddness": [SHARES.index(name) for name in ("repeat_words", "dup_lines", "upper", "marks", "equal_neighbours")],
+}
 
 
 def _expected_path(n: np.ndarray) -> np.ndarray:
@@ -62,11 +66,11 @@ def oddness(forest: tuple[np.ndarray, np.ndarray, np.ndarray], rows: np.ndarray)
     return 2 ** (-total / TREES / _expected_path(TREE_ROWS))
 
 
-def _threshold(scored: DataFrame, labels: DataFrame, lost_share: float) -> float:
+def _threshold(scored: DataFrame, oddness: str, labels: DataFrame, lost_share: float) -> float:
     """The limit that tells bad from good labelled documents best while it rejects ``lost_share`` of the good at most."""
     counts = (
         scored.join(labels.where("quality is not null"), "doc_id")
-        .groupBy(F.ceil(F.col("oddness") * 1000).alias("step"))
+        .groupBy(F.ceil(F.col(oddness) * 1000).alias("step"))
         .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
         .toPandas()
         .sort_values("step")
@@ -81,34 +85,40 @@ def _threshold(scored: DataFrame, labels: DataFrame, lost_share: float) -> float
 
 
 def quality_verdicts(documents: DataFrame, labels: DataFrame, lost_share: float = 0.005) -> DataFrame:
-    """Statistics and verdict of every document ``(doc_id, text)``: ``doc_id``, ``COUNTS``, ``base_failed``, ``oddness``, ``kept``.
+    """Statistics and verdict of every document ``(doc_id, text)``: ``doc_id``, ``COUNTS``, ``base_failed``, the oddness by each of ``FORESTS``, ``kept``.
 
     A text fails the base rules with under 50 words, or when over half of its
     words lie in three-word runs that it holds more than once. Of the others,
-    those that the forest finds odder than labelled good ones are not kept.
-    A null text has no words and fails. The forest grows from at most
-    ``TREES * TREE_ROWS`` documents that pass the base rules; the limit is set over all labelled ones.
+    those that a forest finds odder than labelled good ones are not kept.
+    A null text has no words and fails. The forests grow from about
+    ``TREES * TREE_ROWS`` documents that pass the base rules, by a hash of ``doc_id``; the limits are set over all labelled ones.
     Without labels (``doc_id, quality``) only the base rules reject.
     """
     failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
     counts = stored(document_counts(documents).withColumn("base_failed", failed), "counts")
     passed = counts.where("not base_failed")
-    sample = passed.orderBy(F.xxhash64("doc_id"), *COUNTS).limit(TREES * TREE_ROWS).select(*COUNTS).toPandas()
-    forest = grow_forest(shares(sample)[:, SPLIT]) if len(sample) else None
+    part = min(1.0, TREES * TREE_ROWS / max(passed.count(), 1))
+    chosen = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) * F.lit(2.0**-53) < part
+    sample = passed.where(chosen).orderBy("doc_id", *COUNTS).select(*COUNTS).toPandas()
+    forests = {name: grow_forest(shares(sample)[:, split]) if len(sample) else None for name, split in FORESTS.items()}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = oddness(forest, shares(batch.to_pandas())[:, SPLIT]) if forest else np.zeros(batch.num_rows)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], [*batch.schema.names, "oddness"])
+            rows = shares(batch.to_pandas())
+            found = [oddness(forest, rows[:, FORESTS[name]]) if forest else np.zeros(len(rows)) for name, forest in forests.items()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, found)], [*batch.schema.names, *forests])
 
     columns = ", ".join(f"{c} long" for c in COUNTS)
-    scored = stored(counts.mapInArrow(score, f"doc_id long, {columns}, base_failed boolean, oddness double"), "scored")
-    limit = _threshold(scored.where("not base_failed"), labels.select("doc_id", "quality"), lost_share)
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("oddness") <= limit))
+    scored = stored(counts.mapInArrow(score, f"doc_id long, {columns}, base_failed boolean, oddness double, rare_oddness double"), "scored")
+    kept = ~F.col("base_failed")
+    for name in FORESTS:
+        limit = _threshold(scored.where(kept), name, labels.select("doc_id", "quality"), lost_share / len(FORESTS))
+        kept = kept & (F.col(name) <= limit)
+    return scored.withColumn("kept", kept)
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's rule statistics and whether it is kept."""
     found = quality_verdicts(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     base = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return found.select(*base, "oddness")
+    return found.select(*base, *FORESTS)
