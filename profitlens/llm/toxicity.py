@@ -25,9 +25,9 @@ from profitlens.llm.words import Words, find_words, hashed_spans, mixed, slices,
 FIT_ROWS = 20_000
 #: Bytes of a word's beginnings, shortest first; the whole word comes last.
 BEGINNINGS = (4, 5, 6, 7)
-PRIOR_WEIGHT = 3.0
+PRIOR_WEIGHT = 20.0
 #: Taken from each word's log-odds, so that weak evidence, however often repeated, is no passage.
-DRIFT = 1.5
+DRIFT = 2.0
 #: Bins for each unit of a word's score, where the scores of harmless texts are summed up.
 BINS = 256
 LOWER = np.arange(256, dtype=np.uint8)
@@ -44,11 +44,11 @@ class Passages(NamedTuple):
 
 
 class Counts(NamedTuple):
-    """Labelled documents that hold each word or beginning, by ascending fingerprint; the last entry is an empty one."""
+    """Uses of each word or beginning in labelled documents, by ascending fingerprint; the last entry is an empty one."""
 
     keys: np.ndarray
-    documents: np.ndarray
-    toxic: np.ndarray  # toxic ones among them
+    uses: np.ndarray
+    toxic: np.ndarray  # those in toxic documents
 
 
 class Model(NamedTuple):
@@ -75,29 +75,27 @@ def _read(batch: pa.RecordBatch) -> tuple[Words, list[np.ndarray]]:
 
 
 def key_counts(labelled: DataFrame) -> DataFrame:
-    """In how many documents each word or beginning occurs, and in how many toxic ones: ``key, documents, toxic``."""
+    """How often each word or beginning occurs in all documents, and in toxic ones: ``key, uses, toxic``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, keys = _read(batch)
-            owner = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
+            toxic = np.repeat(batch.column("toxic").to_numpy(zero_copy_only=False), np.diff(words.first))
             key, position = np.unique(np.concatenate(keys), return_inverse=True)
-            held = np.unique(np.tile(owner, len(keys)) * len(key) + position)  # each key once for each document
-            owner, position = np.divmod(held, max(len(key), 1))
-            toxic = batch.column("toxic").to_numpy(zero_copy_only=False)[owner]
-            counts = [np.bincount(position, minlength=len(key)), np.bincount(position, toxic, len(key)).astype(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(key), *map(pa.array, counts)], ["key", "documents", "toxic"])
+            in_toxic = np.bincount(position, np.tile(toxic, len(keys)), len(key)).astype(np.int64)
+            counts = [np.bincount(position, minlength=len(key)), in_toxic]
+            yield pa.RecordBatch.from_arrays([pa.array(key), *map(pa.array, counts)], ["key", "uses", "toxic"])
 
-    found = labelled.select("text", "toxic").mapInArrow(count, "key long, documents long, toxic long")
-    return found.groupBy("key").agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
+    found = labelled.select("text", "toxic").mapInArrow(count, "key long, uses long, toxic long")
+    return found.groupBy("key").agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
 
 
 def _gathered(counts: DataFrame) -> Counts:
     """The counts as sorted arrays, brought to the driver in narrow columns."""
-    held = counts.selectExpr("key", "float(documents) documents", "float(toxic) toxic").toArrow()
+    held = counts.selectExpr("key", "float(uses) uses", "float(toxic) toxic").toArrow()
     keys = held.column("key").to_numpy()
     order = np.argsort(keys)
-    others = [np.append(held.column(name).to_numpy()[order], np.float32(0)) for name in ("documents", "toxic")]
+    others = [np.append(held.column(name).to_numpy()[order], np.float32(0)) for name in ("uses", "toxic")]
     return Counts(np.append(keys[order], np.iinfo(np.int64).max), *others)
 
 
@@ -112,7 +110,7 @@ def word_log_odds(keys: list[np.ndarray], counts: Counts, base: float) -> np.nda
         key = key[chosen]
         at = np.searchsorted(counts.keys, key)
         seen = counts.keys[at] == key
-        share = (seen * counts.toxic[at] + PRIOR_WEIGHT * share) / (seen * counts.documents[at] + PRIOR_WEIGHT)
+        share = (seen * counts.toxic[at] + PRIOR_WEIGHT * share) / (seen * counts.uses[at] + PRIOR_WEIGHT)
     share = np.clip(share, 1e-4, 1 - 1e-4)
     return (np.log(share / (1 - share)) - np.log(base / (1 - base)))[word]
 
@@ -185,12 +183,21 @@ def _strength(batch: pa.RecordBatch, counts: Counts, base: float):
 
 
 def _text_surprise(passages: Passages, lengths: np.ndarray, chance: tuple[float, float]) -> np.ndarray:
-    """Summed surprise of the passages that are beyond chance; else that of the best one, and -20 without any."""
+    """Minus the log of how many sets of passages as strong as a text's own there are by chance; -20 without any.
+
+    ``r`` passages that chance gives ``a, b, ...`` times each form ``a * b * ... / r!``
+    sets. The least likely set of a text's strongest passages counts, so several
+    passages tell of toxicity where none alone does.
+    """
     surprise = _surprise(passages, lengths, chance)
+    order = np.lexsort((-surprise, passages.text))
+    text, total = passages.text[order], np.append(0.0, np.cumsum(surprise[order]))
+    begins = np.searchsorted(text, text)
+    rank = np.arange(len(text)) - begins
+    orders = np.cumsum(np.log(np.arange(1, len(text) + 1)))
     best = np.full(len(lengths), -20.0)
-    np.maximum.at(best, passages.text, surprise)
-    beyond = np.bincount(passages.text, np.maximum(surprise, 0), len(lengths))
-    return np.clip(np.where(beyond > 0, beyond, best), -20, 60)
+    np.maximum.at(best, text, total[1:] - total[begins] + orders[rank])
+    return np.clip(best, -20, 60)
 
 
 def _curve(surprise: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -252,7 +259,8 @@ def toxic_passages(documents: DataFrame, labels: DataFrame) -> DataFrame:
     those that chance does not explain: first word, word after the last, and surprise.
     ``labels`` (``doc_id, toxic``) teach the model; at most ``FIT_ROWS`` of them are
     used, chosen by a hash of ``doc_id``. Empty and null texts score as harmless ones
-    without passages. Without labels of both kinds every score is 0.
+    without passages. Without labels of both kinds every score is 0. Repeated documents
+    are scored each, and count once for each of their labels when the model learns.
     """
     chosen = labels.where("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(FIT_ROWS)
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

@@ -138,13 +138,13 @@ def test_texts_with_markers_come_back(spark):
 def test_no_two_words_share_toxicity_counts(spark):
     words = [f"w{n:05d}x" for n in range(6000)]
     rows = [(" ".join(words[:4000]), 1), (" ".join(words[2000:]), 0), (" ".join(words[3000:]), 1)]
-    documents, toxic = Counter(), Counter()
+    uses, toxic = Counter(), Counter()
     for text, label in rows:
-        held = {(size, word[:size]) for word in text.split() for size in (4, 5, 6, 7, 99)}
-        documents.update(held)
+        held = [(size, word[:size]) for word in text.split() for size in (4, 5, 6, 7, 99)]
+        uses.update(held)
         toxic.update(held if label else ())
     found = key_counts(spark.createDataFrame(rows, "text string, toxic int")).collect()
-    assert Counter((r.documents, r.toxic) for r in found) == Counter((n, toxic[key]) for key, n in documents.items())
+    assert Counter((r.uses, r.toxic) for r in found) == Counter((n, toxic[key]) for key, n in uses.items())
 
 
 def test_chance_is_fitted_on_every_word_of_long_texts(spark):
