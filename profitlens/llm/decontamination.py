@@ -7,6 +7,7 @@ least length is left. The share of the item's words under marks tells whether it
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -54,8 +55,10 @@ def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
 def tiles(text: np.ndarray, item: np.ndarray, least: int = LEAST_RUN) -> list[tuple[int, int, int]]:
     """Marked runs ``(begin in text, begin in item, words)`` of two sequences of word fingerprints.
 
-    The search length starts at the item's and halves while nothing as long is
-    left unmarked. A longer match than was sought raises it again.
+    The longest run that both have and nothing marks comes first; of equal ones, the
+    earliest in the text, then in the item. The search length starts at the item's
+    and halves once no run as long is left. Where a run is partly marked by now,
+    its free rests wait for their turn by their own length.
     """
     free_text, free_item = np.ones(len(text), bool), np.ones(len(item), bool)
     found: list[tuple[int, int, int]] = []
@@ -83,16 +86,19 @@ def tiles(text: np.ndarray, item: np.ndarray, least: int = LEAST_RUN) -> list[tu
                 ):
                     length += 1
                 matches.append((-length, at, other))
-        again = False
-        for length, at, other in sorted(matches):
-            length = -length
-            if free_text[at : at + length].all() and free_item[other : other + length].all():
-                free_text[at : at + length] = free_item[other : other + length] = False
-                found.append((at, other, length))
-            else:
-                again = True  # part of it may still be free
-        if not again:
-            size = size // 2 if size >= 2 * least else least if size > least else 0
+        heapq.heapify(matches)
+        while matches:
+            length, at, other = heapq.heappop(matches)
+            free = free_text[at : at - length] & free_item[other : other - length]
+            if free.all():
+                free_text[at : at - length] = free_item[other : other - length] = False
+                found.append((at, other, -length))
+                continue
+            edges = np.flatnonzero(np.diff(np.concatenate([[False], free, [False]])))
+            for begin, end in edges.reshape(-1, 2).tolist():
+                if end - begin >= size:
+                    heapq.heappush(matches, (begin - end, at + begin, other + begin))
+        size = size // 2 if size >= 2 * least else least if size > least else 0
     return found
 
 
@@ -110,7 +116,8 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, least_cov
     A pair is returned when marked runs of at least ``LEAST_RUN`` words, whatever
     their case, cover ``least_cover`` hundredths of the words of the item
     ``(item_id, text)``. An item with fewer words than a run is found where all of
-    them stand in a row. In scripts without spaces each character counts as a word.
+    them stand in a row, so an item of one word is found in every text with that word;
+    drop such items first where that is unwanted. In scripts without spaces each character counts as a word.
     Null and empty texts are never found. Repeated rows are compared and returned each.
     """
     schema = "doc_id long, item_id long, covered long, item_words long"
