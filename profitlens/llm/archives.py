@@ -19,10 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitlens.llm.files import new_file, read_range
-from profitlens.llm.tables import read_table, stored
+from profitlens.llm.files import file_folder, new_file, read_in_turn, read_range
+from profitlens.llm.tables import read_table, spread, stored
 from profitlens.llm.words import slices
-from profitlens.sources.scratch import fresh_work_path
 
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdx"
 #: A package is closed once its archive holds this many bytes.
@@ -158,7 +157,7 @@ def write_packages(pages: DataFrame) -> DataFrame:
 
     A null ``html`` is an empty payload. Repeated rows give repeated records.
     """
-    folder = fresh_work_path(pages.sparkSession, "archives")
+    folder = file_folder(pages.sparkSession, "archives")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, stream, crc, index = None, None, 0, []
@@ -227,10 +226,9 @@ def read_packages(packages: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                begin, rows = row["begin"], []
-                for size in row["sizes"]:
-                    record, http, payload = parse_record(zlib.decompress(read_range(row["path"], begin, size), wbits=31))
-                    begin += size
+                rows = []
+                for packed in read_in_turn(row["path"], row["begin"], row["sizes"]):
+                    record, http, payload = parse_record(zlib.decompress(packed, wbits=31))
                     refers = record.get("WARC-Refers-To")
                     rows.append(
                         (
@@ -246,9 +244,9 @@ def read_packages(packages: DataFrame) -> DataFrame:
                 columns = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
-    runs = packages.repartition("path").mapInArrow(locate, "path string, begin long, sizes array<long>")
+    runs = stored(spread(packages, "path").mapInArrow(locate, "path string, begin long, sizes array<long>"), "record-runs")
     schema = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, html string"
-    return runs.repartition("path", "begin").mapInArrow(read, schema)
+    return spread(runs, "path", "begin").mapInArrow(read, schema)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,11 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from profitlens.llm.files import new_file, read_range
+from profitlens.llm.files import file_folder, new_file, read_range
 from profitlens.llm.pieces import byte_level_codes
-from profitlens.llm.tables import read_table, stored
+from profitlens.llm.tables import read_table, spread, stored
 from profitlens.llm.words import slices, utf8
-from profitlens.sources.scratch import fresh_work_path
 
 #: Ids in a block.
 BLOCK = 1 << 22
@@ -30,9 +29,10 @@ def write_flat_files(documents: DataFrame, tokenizer: str, end_id: int, width: i
 
     Returns ``path, n_ids, doc_ids`` for each file; ``doc_ids`` are in the order of
     the documents. Names of special tokens in a text are plain text, so
-    ``end_id`` stands at ends only. A null text is empty.
+    ``end_id`` stands at ends only. A null text is empty. Repeated rows are written each; without
+    rows there are no files.
     """
-    folder = fresh_work_path(documents.sparkSession, "flat-tokens")
+    folder = file_folder(documents.sparkSession, "flat-tokens")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, path, stream, doc_ids = byte_level_codes(tokenizer, special=False), None, None, []
@@ -57,7 +57,7 @@ def document_lengths(files: DataFrame, end_id: int, width: int = 2) -> DataFrame
 
     ``position`` counts the documents of a file from 0, ``start`` the ids before the
     document; its end id is not one of its tokens. Ids after the last end id are
-    one more document. An empty file has none.
+    one more document. An empty file has none. A file listed twice is searched once.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,8 +74,9 @@ def document_lengths(files: DataFrame, end_id: int, width: int = 2) -> DataFrame
                 )
 
     last_block = F.expr(f"(n_ids - 1) div {BLOCK}")
-    blocks = files.where("n_ids > 0").select("path", "n_ids", F.explode(F.sequence(F.lit(0).cast("long"), last_block)).alias("block"))
-    found = stored(blocks.repartition("path", "block").mapInArrow(search, "path string, block long, ends array<long>"), "ends")
+    files = files.select("path", "n_ids").where("n_ids > 0").distinct()
+    blocks = files.select("path", "n_ids", F.explode(F.sequence(F.lit(0).cast("long"), last_block)).alias("block"))
+    found = stored(spread(blocks, "path", "block").mapInArrow(search, "path string, block long, ends array<long>"), "ends")
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = found.select(
         "path",

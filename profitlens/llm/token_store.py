@@ -12,15 +12,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from profitlens.llm.files import new_file, read_range
+from profitlens.llm.files import file_folder, new_file, read_range
 from profitlens.llm.pieces import byte_level_codes
 from profitlens.llm.range_coder import decode_segment, encode_segment
-from profitlens.llm.tables import read_table, stored
+from profitlens.llm.tables import read_table, spread, stored
 from profitlens.llm.words import slices, utf8
-from profitlens.sources.scratch import fresh_work_path
 
 #: A segment is closed once it holds this many tokens.
 SEGMENT_TOKENS = 1 << 22
+#: Text for each file, in bytes; there are at least as many files as shuffle partitions.
+PART_BYTES = 256 << 20
 SEGMENTS = "part long, segment long, path string, begin long, size long, n_tokens long"
 
 
@@ -31,7 +32,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int = 0) ->
     each. A null text is empty and holds ``end_id`` alone. Documents that share a
     ``doc_id`` are all written, in the order of their texts.
     """
-    folder = fresh_work_path(documents.sparkSession, "tokens")
+    folder = file_folder(documents.sparkSession, "tokens")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, part = byte_level_codes(tokenizer, special=True), TaskContext.get().partitionId()
@@ -70,7 +71,8 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int = 0) ->
                 [pa.array(list(column)) for column in numbers], ["part", "segment", "path", "begin", "size", "n_tokens"]
             )
 
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    partitions = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
     ordered = documents.select("doc_id", "text").repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id", "text")
     return stored(ordered.mapInArrow(write, SEGMENTS), "segments")
 
@@ -103,10 +105,7 @@ def read_token_files(segments: DataFrame) -> DataFrame:
                     [pa.array(c.astype(np.int64)) for c in columns], ["doc_id", "start", "n_tokens", "ids_crc32"]
                 )
 
-    count = max(1, segments.count())
-    return placed.repartition(min(count, 10_000), "path", "begin").mapInArrow(
-        read, "doc_id long, start long, n_tokens long, ids_crc32 long"
-    )
+    return spread(placed, "path", "begin").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
