@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profitlens.functions.measures import name_contains, whole_days_between
-from profitlens.operators.strategy import broadcast_limit, fits_within
 
 LINE_IDENTITY = ("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber")
 
@@ -22,23 +21,11 @@ LINE_IDENTITY = ("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber")
 def duplicate_rows(df: DataFrame, report_columns: Sequence[str]) -> DataFrame:
     """Groups of rows equal in every column (NULL equal to NULL) with more than one member.
 
-    Returns ``report_columns`` of each group and ``copies``, its size. A 64-bit
-    hash of the whole row is counted first: that shuffles 8 bytes per row
-    instead of whole rows. Only rows whose hash occurs twice are then grouped
-    exactly, so hash collisions cannot create false copies. When the candidate
-    hashes are too many to broadcast, all rows are grouped exactly instead.
+    Returns ``report_columns`` of each group and ``copies``, its size. Copies are
+    counted within each task first, so many copies of one row cost no more than one.
     """
     columns = [F.col(f"`{c}`") for c in df.columns]
-    row_hash = F.xxhash64(*columns)
-    hashed = df.withColumn("_row_hash", row_hash)
-    candidates = (
-        hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_row_hash")
-    )
-    if fits_within(candidates, broadcast_limit(df.sparkSession)):
-        rows = hashed.join(F.broadcast(candidates), "_row_hash", "left_semi").drop("_row_hash")
-    else:
-        rows = df
-    grouped = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    grouped = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     return grouped.select(*report_columns, "copies")
 
 
@@ -64,11 +51,17 @@ def lines_without_offer(lineitem: DataFrame, partsupp: DataFrame) -> DataFrame:
 
 
 def lines_without_order(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
-    """Lines whose order key is NULL or names no stored order, with the reason."""
+    """Lines whose order key is NULL or names no stored order, with the reason.
+
+    Lines without a key take no part in the join, which would bring them all to one task.
+    """
     heads = orders.select("o_orderkey")
-    orphans = lineitem.join(heads, F.col("l_orderkey") == F.col("o_orderkey"), "left_anti")
-    reason = F.when(F.col("l_orderkey").isNull(), F.lit("null_key")).otherwise(F.lit("unknown_order"))
-    return orphans.select(*LINE_IDENTITY, reason.alias("reason"))
+    keyed = lineitem.where(F.col("l_orderkey").isNotNull())
+    unknown = keyed.join(heads, F.col("l_orderkey") == F.col("o_orderkey"), "left_anti")
+    without_key = lineitem.where(F.col("l_orderkey").isNull())
+    return without_key.select(*LINE_IDENTITY, F.lit("null_key").alias("reason")).unionAll(
+        unknown.select(*LINE_IDENTITY, F.lit("unknown_order").alias("reason"))
+    )
 
 
 def null_measure_lines(profit_lines: DataFrame) -> DataFrame:
