@@ -64,6 +64,21 @@ def lines_without_order(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def line_and_order_counts(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """``stage, row_count``: how many ``lines`` there are, and how many rows their join with the orders has (``orders``).
+
+    Both sides are counted by order key first. So the lines are read once, and a key
+    that many of them share, or lack, is one row of the join.
+    """
+    per_key = lines.groupBy("l_orderkey").agg(F.count(F.lit(1)).alias("n"))
+    heads = orders.groupBy("o_orderkey").agg(F.count(F.lit(1)).alias("heads"))
+    joined = per_key.join(heads, F.col("l_orderkey") == F.col("o_orderkey"), "left")
+    found = joined.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("lines"), F.coalesce(F.sum(F.col("n") * F.col("heads")), F.lit(0)).alias("orders")
+    )
+    return found.select(F.inline(F.array(*[F.struct(F.lit(c).alias("stage"), F.col(c).alias("row_count")) for c in ("lines", "orders")])))
+
+
 def null_measure_lines(profit_lines: DataFrame) -> DataFrame:
     """Matched lines with a NULL profit and which operands are NULL."""
     return profit_lines.where(F.col("profit_margin").isNull()).select(

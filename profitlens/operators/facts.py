@@ -50,16 +50,31 @@ def join_lines(
     return lines.join(dim, on, "inner").select(*dimension.columns, *LINE_MEASURES, *line_columns)
 
 
-def with_order_date(lines: DataFrame, orders: DataFrame, line_columns: Sequence[str] = ()) -> DataFrame:
-    """Attach o_orderkey and o_orderdate (join on o_orderkey = l_orderkey).
+def counted_copies(rows: DataFrame, columns: Sequence[str], copies: str) -> DataFrame:
+    """``columns`` of each different row, and in ``copies`` how often that row is stored.
+
+    Rows are copies when they are equal in every column, NULL equal to NULL. The columns
+    that are not asked for are compared by a 64-bit fingerprint, so whole rows are never
+    shuffled, and copies are counted within each task first.
+    """
+    rest = [F.col(f"`{c}`") for c in rows.columns if c not in columns]
+    fingerprint = F.xxhash64(*rest, *[c.isNull() for c in rest]) if rest else F.lit(0)
+    told = rows.select(*columns, fingerprint.alias("_rest"))
+    return told.groupBy(*columns, "_rest").agg(F.count(F.lit(1)).alias(copies)).drop("_rest")
+
+
+def with_order_date(
+    lines: DataFrame, orders: DataFrame, line_columns: Sequence[str] = (), order_columns: Sequence[str] = ()
+) -> DataFrame:
+    """Attach o_orderkey, o_orderdate and any requested order columns (join on o_orderkey = l_orderkey).
 
     NULL or unknown order keys drop the line; an order stored twice doubles it.
     Requested extra line columns move to the end.
     """
-    heads = orders.select("o_orderkey", "o_orderdate")
+    heads = orders.select("o_orderkey", "o_orderdate", *order_columns)
     joined = lines.join(heads, F.col("l_orderkey") == F.col("o_orderkey"), "inner")
     front = [c for c in lines.columns if c not in line_columns]
-    return joined.select(*front, "o_orderkey", "o_orderdate", *line_columns)
+    return joined.select(*front, "o_orderkey", "o_orderdate", *order_columns, *line_columns)
 
 
 def with_profit(enriched: DataFrame) -> DataFrame:

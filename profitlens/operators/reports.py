@@ -237,3 +237,40 @@ def profit_at_lowest_cost(lines: DataFrame) -> DataFrame:
     totals = known.groupBy(*NATION_YEAR).agg(F.sum("profit_margin").alias("total_profit"), F.sum(at_lowest).alias("profit_at_lowest_cost"))
     gain = (F.col("profit_at_lowest_cost") - F.col("total_profit")).cast("decimal(38,4)")
     return totals.withColumn("gain", gain)
+
+
+def copy_inflation(lines: DataFrame) -> DataFrame:
+    """Nation-years whose total changes when each line counts as often as ``copies`` says instead of once.
+
+    ``before_total_profit`` counts each line once, ``after_total_profit`` every copy. Both come
+    from one aggregate and have the same groups, so ``status`` is always ``changed``.
+    """
+    totals = with_order_year(lines).groupBy(*NATION_YEAR).agg(
+        F.sum("profit_margin").alias("before_total_profit"),
+        F.sum(F.col("profit_margin") * F.col("copies")).alias("after_total_profit"),
+    )
+    differs = ~F.col("before_total_profit").eqNullSafe(F.col("after_total_profit"))
+    return totals.where(differs).withColumn("status", F.lit("changed"))
+
+
+def reconciliation(lines: DataFrame) -> DataFrame:
+    """One row that sets the sum over all line profits beside the sum of the report's totals.
+
+    Grouping sets compute both from one pass over the lines: the report's groups,
+    and the whole as a group of its own. ``balanced`` also holds when both sums are NULL.
+    """
+    sums = with_order_year(lines).groupingSets([list(NATION_YEAR), []], *NATION_YEAR).agg(
+        F.sum("profit_margin").alias("profit"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("profit_margin").isNull()).alias("unknown"),
+        (F.grouping_id() > 0).alias("whole"),
+    )
+    whole = F.col("whole")
+    both = sums.agg(
+        F.coalesce(F.sum(F.when(whole, F.col("lines"))), F.lit(0)).alias("line_count"),
+        F.coalesce(F.sum(F.when(whole, F.col("unknown"))), F.lit(0)).alias("null_profit_lines"),
+        F.sum(F.when(whole, F.col("profit"))).cast("decimal(38,4)").alias("line_profit_sum"),
+        F.sum(F.when(~whole, F.col("profit"))).cast("decimal(38,4)").alias("report_total"),
+        F.count_if(~whole).alias("report_rows"),
+    )
+    return both.withColumn("balanced", F.col("line_profit_sum").eqNullSafe(F.col("report_total")))

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from profitlens import DEFAULT_WORD
 from profitlens.operators import audits, reports
@@ -70,45 +69,17 @@ def late_line_arrivals(spark: SparkSession, source: SourceLocation | str, days:
 
 
 def join_drop_audit(spark: SparkSession, source: SourceLocation | str, word: str = DEFAULT_WORD) -> DataFrame:
-    """Row count after each stage of the chain, in one job of six counting branches."""
-    stages = stage_frames(load_sources(spark, source), word)
-    counts = [
-        frame.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(i).cast("int").alias("stage_order"), F.lit(name).alias("stage"), "row_count"
-        )
-        for i, (name, frame) in enumerate(stages, start=1)
-    ]
-    out = counts[0]
-    for frame in counts[1:]:
+    """Row count after each stage of the chain, from the matching parts to the lines with an order."""
+    src = load_sources(spark, source)
+    *stages, (_, lines) = stage_frames(src, word)
+    counts = [frame.agg(F.lit(name).alias("stage"), F.count(F.lit(1)).alias("row_count")) for name, frame in stages]
+    out = audits.line_and_order_counts(lines, src.orders)
+    for frame in counts:
         out = out.unionByName(frame)
-    return out
+    order = F.array_position(F.array(*[F.lit(name) for name, _ in stages], F.lit("lines"), F.lit("orders")), F.col("stage"))
+    return out.select(order.cast("int").alias("stage_order"), "stage", "row_count")
 
 
 def report_reconciliation(spark: SparkSession, source: SourceLocation | str, word: str = DEFAULT_WORD) -> DataFrame:
-    """One row checking that the report's totals add up to the line profits behind it.
-
-    The line summary and the report summary are two global aggregates; a
-    union and one more aggregate put them side by side (no cross join).
-    """
-    lines = profit_lines(load_sources(spark, source), ChainOptions(word=word))
-    report = reports.profit_by_nation_year(lines)
-    null_long = F.lit(None).cast(T.LongType())
-    null_money = F.lit(None).cast(T.DecimalType(38, 4))
-    line_side = lines.agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.count_if(F.col("profit_margin").isNull()).alias("null_profit_lines"),
-        F.sum("profit_margin").cast("decimal(38,4)").alias("line_profit_sum"),
-    ).select("line_count", "null_profit_lines", "line_profit_sum", null_money.alias("report_total"), null_long.alias("report_rows"))
-    report_side = report.agg(
-        F.sum("total_profit").cast("decimal(38,4)").alias("report_total"),
-        F.count(F.lit(1)).alias("report_rows"),
-    ).select(null_long.alias("line_count"), null_long.alias("null_profit_lines"), null_money.alias("line_profit_sum"), "report_total", "report_rows")
-    both = line_side.unionByName(report_side).agg(
-        F.max("line_count").alias("line_count"),
-        F.max("null_profit_lines").alias("null_profit_lines"),
-        F.max("line_profit_sum").alias("line_profit_sum"),
-        F.max("report_total").alias("report_total"),
-        F.max("report_rows").alias("report_rows"),
-    )
-    balanced = F.coalesce(F.col("line_profit_sum") == F.col("report_total"), F.col("line_profit_sum").isNull() & F.col("report_total").isNull())
-    return both.withColumn("balanced", balanced)
+    """One row checking that the report's totals add up to the line profits behind it."""
+    return reports.reconciliation(profit_lines(load_sources(spark, source), ChainOptions(word=word, part_name=False)))

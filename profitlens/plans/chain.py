@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profitlens.operators.facts import join_lines, with_order_date, with_profit
+from profitlens.operators.facts import LINE_MEASURES, counted_copies, join_lines, with_order_date, with_profit
 from profitlens.operators.strategy import choose_broadcast
 from profitlens.operators.supply import (
     matching_parts,
@@ -76,20 +76,23 @@ def lines_with_lowest_cost(src: SourceFrames, opts: ChainOptions) -> DataFrame:
 
 
 def distinct_copy_profit_lines(src: SourceFrames, opts: ChainOptions) -> DataFrame:
-    """Profit lines in which exact copies of order lines and of order headers count once.
+    """Profit lines in which exact copies of order lines and of order headers stand once.
 
-    Only lines whose (part, supplier) pair is in the dimension are deduplicated:
-    a semi-join (broadcast when the measured pairs fit) keeps them first, so
-    the full line table is never shuffled for the deduplication. Offers keep
-    their copies, as in the report.
+    ``copies`` tells how often the plain report counts the line. Only lines whose
+    (part, supplier) pair is in the dimension are compared: a semi-join (broadcast
+    when the measured pairs fit) keeps them first, so the full line table is never
+    shuffled for it. Offers keep their copies, as in the report.
     """
     dim = dimension_of(src, opts)
     pairs = dim.select(F.col("p_partkey").alias("_pk"), F.col("ps_suppkey").alias("_sk")).distinct()
     pairs_side, _ = choose_broadcast(pairs, opts.strategy)
     on = (F.col("l_partkey") == F.col("_pk")) & (F.col("l_suppkey") == F.col("_sk"))
-    lines = src.lineitem.join(pairs_side, on, "left_semi").dropDuplicates()
-    matched = join_lines(dim, lines, opts.strategy, opts.line_columns)
-    return with_profit(with_order_date(matched, src.orders.dropDuplicates(), opts.line_columns))
+    needed = list(dict.fromkeys([*LINE_MEASURES, "l_suppkey", *opts.line_columns]))
+    lines = counted_copies(src.lineitem.join(pairs_side, on, "left_semi"), needed, "_line_copies")
+    orders = counted_copies(src.orders, ["o_orderkey", "o_orderdate"], "_order_copies")
+    matched = join_lines(dim, lines, opts.strategy, (*opts.line_columns, "_line_copies"))
+    dated = with_profit(with_order_date(matched, orders, opts.line_columns, ["_order_copies"]))
+    return dated.withColumn("copies", F.col("_line_copies") * F.col("_order_copies")).drop("_line_copies", "_order_copies")
 
 
 def word_profit_lines(src: SourceFrames, words: Sequence[str], strategy: str = "auto") -> DataFrame:
@@ -99,19 +102,16 @@ def word_profit_lines(src: SourceFrames, words: Sequence[str], strategy: str = "
 
 
 def stage_frames(src: SourceFrames, word: str | None, strategy: str = "auto") -> list[tuple[str, DataFrame]]:
-    """The chain's six stages in order, for counting where rows go."""
+    """The chain's stages up to the matched lines in order, for counting where rows go."""
     parts = matching_parts(src.part, word)
     offers = offers_of_parts(parts, src.partsupp)
     suppliers = with_supplier(offers, src.supplier)
     nations = with_nation(suppliers, src.nation)
     dimension = nations.select("p_partkey", "p_name", "ps_suppkey", "ps_supplycost", "s_nationkey", "n_name")
-    lines = join_lines(dimension, src.lineitem, strategy)
-    orders = with_order_date(lines, src.orders)
     return [
         ("matching_parts", parts),
         ("offers", offers),
         ("suppliers", suppliers),
         ("nations", nations),
-        ("lines", lines),
-        ("orders", orders),
+        ("lines", join_lines(dimension, src.lineitem, strategy)),
     ]

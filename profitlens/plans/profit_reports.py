@@ -29,7 +29,7 @@ def profit_by_nation_year(spark: SparkSession, source: SourceLocation | str, wor
 
 def profit_by_nation_year_deduplicated(spark: SparkSession, source: SourceLocation | str, word: str = DEFAULT_WORD) -> DataFrame:
     """The report with exact re-delivered copies of order lines and order headers counted once."""
-    lines = distinct_copy_profit_lines(load_sources(spark, source), ChainOptions(word=word))
+    lines = distinct_copy_profit_lines(load_sources(spark, source), ChainOptions(word=word, part_name=False))
     return reports.profit_by_nation_year(lines)
 
 
@@ -189,14 +189,9 @@ def profit_late_arrival_changes(spark: SparkSession, source: SourceLocation | st
 
 
 def profit_copy_inflation(spark: SparkSession, source: SourceLocation | str, word: str = DEFAULT_WORD) -> DataFrame:
-    """Nation-years whose total differs once exact re-delivered copies of lines and orders count once.
-
-    ``before_total_profit`` is the deduplicated total, ``after_total_profit``
-    the report's; ``status`` is ``changed``, or ``added`` / ``removed`` for a
-    group present in only one of them.
-    """
-    deduplicated = profit_by_nation_year_deduplicated(spark, source, word)
-    return reports.report_changes(deduplicated, profit_by_nation_year(spark, source, word))
+    """Nation-years whose total differs once exact re-delivered copies of lines and orders count once."""
+    lines = distinct_copy_profit_lines(load_sources(spark, source), ChainOptions(word=word, part_name=False))
+    return reports.copy_inflation(lines)
 
 
 def parts_missed_by_spelling(spark: SparkSession, source: SourceLocation | str, word: str = DEFAULT_WORD) -> DataFrame:

@@ -35,6 +35,12 @@ def write_report_files(report: DataFrame, table: str, path: str | None = None, o
     return folder
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a report folder that ``write_report_files`` returned earlier in the same run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(target, True)
+
+
 def turn_table(spark: SparkSession, table: str, folder: str, columns: list[tuple[str, str]], kind: str) -> None:
     """Point ``table`` at the complete files in ``folder``; create it when absent, or anew when its columns or format differ."""
     folder = folder.replace("'", "\\'")

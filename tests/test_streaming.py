@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from profitlens.plans import profit_reports, stages
 from profitlens.plans.chain import ChainOptions, profit_lines
+from profitlens.plans.publish import scratch_table
 from profitlens.sources.scratch import fresh_work_path
 from profitlens.sources.tables import load_sources
 from profitlens.streaming.daily import start_daily_profit, streaming_daily_profit_watermark
 from profitlens.streaming.line_sink import start_line_profit_sink, streaming_enriched_lines_sink
 from profitlens.streaming.lines import read_line_stream, stored_lines
 from profitlens.streaming.order_arrivals import start_waiting_line_sink
-from profitlens.streaming.report import start_profit_report, streaming_profit_by_nation_year
+from profitlens.streaming.report import KEPT_REPORTS, start_profit_report, streaming_profit_by_nation_year
 from tests.rowsets import diff_rows, spark_rows
 
 
@@ -56,16 +57,29 @@ def staged(tmp_path, sf001):
 def test_report_survives_restarts(spark, sf001, staged, tmp_path):
     files, landing = staged
     sources = load_sources(spark, sf001)
-    work = fresh_work_path(spark, "stream-report-test")
+    table, work = scratch_table(spark, "stream-report-test")
     for chunk in (files[:1], files[1:3], files[3:]):
         move_in(tmp_path, chunk, landing)
         stream = read_line_stream(spark, landing, max_files_per_trigger=1)
-        start_profit_report(stream, sources, f"{work}/report", f"{work}/checkpoint", "green").awaitTermination()
-    got = spark.read.parquet(f"{work}/report")
+        start_profit_report(stream, sources, table, f"{work}/checkpoint", "green", path=f"{work}/report").awaitTermination()
+    got = spark.table(table)
     want = profit_reports.profit_by_nation_year(spark, sf001)
     assert diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) == []
 
 
+def test_readers_keep_their_report_and_old_ones_are_removed(spark, edge_dir, tmp_path):
+    (tmp_path / "in").mkdir()
+    lines = pq.read_table(f"{edge_dir}/order_lines.parquet")
+    step = -(-lines.num_rows // (KEPT_REPORTS + 2))
+    for i in range(KEPT_REPORTS + 2):
+        pq.write_table(lines.slice(i * step, step), tmp_path / "in" / f"{i}.parquet")
+    table, work = scratch_table(spark, "stream-report-test")
+    stream = read_line_stream(spark, str(tmp_path / "in"), max_files_per_trigger=1)
+    start_profit_report(stream, load_sources(spark, edge_dir), table, f"{work}/checkpoint", path=f"{work}/report").awaitTermination()
+    assert len(os.listdir(f"{work}/report")) == KEPT_REPORTS + 1
+    assert diff_rows(spark_rows(spark.table(table)), spark_rows(profit_reports.profit_by_nation_year(spark, edge_dir))) == []
+
+
 def test_line_sink_holds_each_line_once_across_restarts(spark, sf001, staged, tmp_path):
     files, landing = staged
     sources = load_sources(spark, sf001)
