@@ -24,7 +24,7 @@ from math import exp
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitlens.llm.components import connected_components
@@ -300,8 +300,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     open_ids = open_ids.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     near = stored(documents.join(open_ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near")
     signed = _per_shingle(near, width, "signature", lambda s: np.concatenate([s[:0], *set_signatures(s, percent)]))
-    company = signed.withColumn("met", F.count("*").over(Window.partitionBy("signature"))).where("met > 1")
-    company = stored(company, "met")
+    met = signed.groupBy("signature").agg(F.count("*").alias("met")).where("met > 1")
+    company = stored(signed.join(met, "signature"), "met")
     total = company.groupBy("doc_id").agg(F.sum("met").alias("company"))
     company = stored(company.drop("met").join(total, "doc_id"), "company")
 
