@@ -9,7 +9,7 @@ from profitlens.operators.facts import join_lines
 from profitlens.operators.reports import profit_by_nation_year
 from profitlens.operators.strategy import measure_frame
 from profitlens.operators.supply import matching_parts
-from profitlens.plans import profit_reports
+from profitlens.plans import audit_reports, profit_reports
 from profitlens.plans.by_order import store_by_order
 from profitlens.plans.chain import ChainOptions, dimension_of, profit_lines
 from profitlens.sources.tables import load_sources
@@ -80,6 +80,13 @@ def test_lines_are_reduced_before_they_are_shuffled(spark, sf001):
     assert above_lines.index("Exchange") < above_lines.index("BroadcastHashJoin LeftSemi")
 
 
+def test_lines_and_orders_are_read_once(spark, sf001):
+    for fn in (audit_reports.join_drop_audit, audit_reports.report_reconciliation, profit_reports.profit_copy_inflation):
+        scans = scan_sections(formatted(fn(spark, sf001)))
+        for table in ("order_lines", "order_headers"):
+            assert sum(table in s for s in scans) == 1, (fn.__name__, table)
+
+
 def test_tables_stored_by_order_are_joined_in_place(spark, sf001):
     src = store_by_order(load_sources(spark, sf001), buckets=8)
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
