@@ -23,6 +23,8 @@ from profitlens.llm.tables import read_table, stored
 
 #: Steps of the scores' histogram, from which the share of good documents is estimated.
 SCORE_STEPS = 2000
+#: Weight of the squared weights in the risk. Without it, few documents let a share and its root take large opposite weights.
+PENALTY = 1e-2
 
 
 def _inputs(counts) -> np.ndarray:
@@ -36,12 +38,13 @@ def _probability(z: np.ndarray) -> np.ndarray:
 
 
 def _descend(gradient, size: int, steps: int = 600, rate: float = 0.05) -> np.ndarray:
-    """Weights after steps of Adam."""
+    """Weights after steps of Adam that shrink to nothing, so that the last ones don't swing about the least risk."""
     weights, mean, square = np.zeros(size), np.zeros(size), np.zeros(size)
     for step in range(1, steps + 1):
-        g = gradient(weights) + 1e-4 * weights
+        g = gradient(weights) + PENALTY * weights
         mean, square = 0.9 * mean + 0.1 * g, 0.999 * square + 0.001 * g * g
-        weights = weights - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+        pace = rate * (1 - (step - 1) / steps)
+        weights = weights - pace * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     return weights
 
 
