@@ -2,6 +2,11 @@
 
 Each stage takes the documents that the one before kept. ``run`` writes every
 stage's result to the shared work folder and starts the next from it.
+
+A decision holds for a ``doc_id``: rows that repeat one go or stay together, and a
+row without one stays. Null and empty texts are judged as texts without words.
+An empty table gives an empty result, and columns other than ``doc_id`` and
+``text`` only pass through, whatever their names.
 """
 
 from __future__ import annotations
