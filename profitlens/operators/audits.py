@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profitlens.functions.measures import name_contains, whole_days_between
@@ -73,10 +73,28 @@ def line_and_order_counts(lines: DataFrame, orders: DataFrame) -> DataFrame:
     per_key = lines.groupBy("l_orderkey").agg(F.count(F.lit(1)).alias("n"))
     heads = orders.groupBy("o_orderkey").agg(F.count(F.lit(1)).alias("heads"))
     joined = per_key.join(heads, F.col("l_orderkey") == F.col("o_orderkey"), "left")
-    found = joined.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("lines"), F.coalesce(F.sum(F.col("n") * F.col("heads")), F.lit(0)).alias("orders")
-    )
-    return found.select(F.inline(F.array(*[F.struct(F.lit(c).alias("stage"), F.col(c).alias("row_count")) for c in ("lines", "orders")])))
+    return _stage_rows(joined, lines=F.sum("n"), orders=F.sum(F.col("n") * F.col("heads")))
+
+
+def offer_counts(offers: DataFrame, supplier: DataFrame, nation: DataFrame) -> DataFrame:
+    """``stage, row_count`` of the ``offers``, of their join with the suppliers, and of that with the nations.
+
+    One pass over the offers tells all three: they are counted by supplier first, and
+    each supplier brings how many rows either join makes of one of its offers.
+    """
+    named = nation.groupBy("n_nationkey").agg(F.count(F.lit(1)).alias("named"))
+    suppliers = supplier.join(named, F.col("s_nationkey") == F.col("n_nationkey"), "left")
+    suppliers = suppliers.groupBy("s_suppkey").agg(F.count(F.lit(1)).alias("found"), F.sum("named").alias("named"))
+    joined = offers.groupBy("ps_suppkey").agg(F.count(F.lit(1)).alias("n"))
+    joined = joined.join(suppliers, F.col("ps_suppkey") == F.col("s_suppkey"), "left")
+    n = F.col("n")
+    return _stage_rows(joined, offers=F.sum(n), suppliers=F.sum(n * F.col("found")), nations=F.sum(n * F.col("named")))
+
+
+def _stage_rows(joined: DataFrame, **totals: Column) -> DataFrame:
+    """A row ``(stage, row_count)`` for each of the totals; 0 where nothing was added up."""
+    found = joined.agg(*[F.coalesce(total, F.lit(0)).alias(stage) for stage, total in totals.items()])
+    return found.select(F.inline(F.array(*[F.struct(F.lit(c).alias("stage"), F.col(c).alias("row_count")) for c in totals])))
 
 
 def null_measure_lines(profit_lines: DataFrame) -> DataFrame:

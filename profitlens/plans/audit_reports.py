@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from profitlens import DEFAULT_WORD
 from profitlens.operators import audits, reports
-from profitlens.plans.chain import ChainOptions, profit_lines, stage_frames
+from profitlens.operators.supply import matching_parts, offers_of_parts
+from profitlens.plans.chain import ChainOptions, matched_lines, profit_lines
 from profitlens.sources.tables import SourceLocation, load_sources
 
 
@@ -68,16 +69,20 @@ def late_line_arrivals(spark: SparkSession, source: SourceLocation | str, days:
     return audits.late_line_arrivals(load_sources(spark, source).lineitem, days)
 
 
+#: The steps of the profit chain whose rows are counted, in their order.
+CHAIN_STAGES = ("matching_parts", "offers", "suppliers", "nations", "lines", "orders")
+
+
 def join_drop_audit(spark: SparkSession, source: SourceLocation | str, word: str = DEFAULT_WORD) -> DataFrame:
     """Row count after each stage of the chain, from the matching parts to the lines with an order."""
     src = load_sources(spark, source)
-    *stages, (_, lines) = stage_frames(src, word)
-    counts = [frame.agg(F.lit(name).alias("stage"), F.count(F.lit(1)).alias("row_count")) for name, frame in stages]
-    out = audits.line_and_order_counts(lines, src.orders)
-    for frame in counts:
-        out = out.unionByName(frame)
-    order = F.array_position(F.array(*[F.lit(name) for name, _ in stages], F.lit("lines"), F.lit("orders")), F.col("stage"))
-    return out.select(order.cast("int").alias("stage_order"), "stage", "row_count")
+    parts = matching_parts(src.part, word)
+    lines = matched_lines(src, ChainOptions(word=word, part_name=False))
+    counts = parts.agg(F.lit("matching_parts").alias("stage"), F.count(F.lit(1)).alias("row_count"))
+    counts = counts.unionByName(audits.offer_counts(offers_of_parts(parts, src.partsupp), src.supplier, src.nation))
+    counts = counts.unionByName(audits.line_and_order_counts(lines, src.orders))
+    order = F.array_position(F.array(*[F.lit(stage) for stage in CHAIN_STAGES]), F.col("stage"))
+    return counts.select(order.cast("int").alias("stage_order"), "stage", "row_count")
 
 
 def report_reconciliation(spark: SparkSession, source: SourceLocation | str, word: str = DEFAULT_WORD) -> DataFrame:

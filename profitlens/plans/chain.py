@@ -15,14 +15,7 @@ from pyspark.sql import functions as F
 
 from profitlens.operators.facts import LINE_MEASURES, counted_copies, join_lines, with_order_date, with_profit
 from profitlens.operators.strategy import choose_broadcast
-from profitlens.operators.supply import (
-    matching_parts,
-    offers_of_parts,
-    supply_dimension,
-    with_nation,
-    with_supplier,
-    word_supply_dimension,
-)
+from profitlens.operators.supply import matching_parts, supply_dimension, word_supply_dimension
 from profitlens.sources.tables import SourceFrames
 
 
@@ -99,19 +92,3 @@ def word_profit_lines(src: SourceFrames, words: Sequence[str], strategy: str = "
     """Profit lines for several words in one plan, tagged with ``word``."""
     dim = word_supply_dimension(src.part, src.partsupp, src.supplier, src.nation, words)
     return with_profit(with_order_date(join_lines(dim, src.lineitem, strategy), src.orders))
-
-
-def stage_frames(src: SourceFrames, word: str | None, strategy: str = "auto") -> list[tuple[str, DataFrame]]:
-    """The chain's stages up to the matched lines in order, for counting where rows go."""
-    parts = matching_parts(src.part, word)
-    offers = offers_of_parts(parts, src.partsupp)
-    suppliers = with_supplier(offers, src.supplier)
-    nations = with_nation(suppliers, src.nation)
-    dimension = nations.select("p_partkey", "p_name", "ps_suppkey", "ps_supplycost", "s_nationkey", "n_name")
-    return [
-        ("matching_parts", parts),
-        ("offers", offers),
-        ("suppliers", suppliers),
-        ("nations", nations),
-        ("lines", join_lines(dimension, src.lineitem, strategy)),
-    ]

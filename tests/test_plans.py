@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import re
 
+from profitlens.operators.audits import offer_counts
 from profitlens.operators.facts import join_lines
 from profitlens.operators.reports import profit_by_nation_year
 from profitlens.operators.strategy import measure_frame
@@ -87,6 +88,12 @@ def test_lines_and_orders_are_read_once(spark, sf001):
             assert sum(table in s for s in scans) == 1, (fn.__name__, table)
 
 
+def test_offers_suppliers_and_nations_are_counted_in_one_pass(spark, sf001):
+    src = load_sources(spark, sf001)
+    scans = scan_sections(formatted(offer_counts(src.partsupp, src.supplier, src.nation)))
+    assert len(scans) == 3
+
+
 def test_tables_stored_by_order_are_joined_in_place(spark, sf001):
     src = store_by_order(load_sources(spark, sf001), buckets=8)
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
