@@ -11,7 +11,7 @@ from profitlens.operators.facts import with_profit
 from profitlens.operators.reports import NATION_YEAR, profit_by_nation_year, report_changes, with_order_year
 from profitlens.operators.strategy import choose_broadcast
 from profitlens.plans.chain import ChainOptions, matched_lines, profit_lines
-from profitlens.plans.publish import new_table_folder, scratch_table, table_folder, turn_table, write_table
+from profitlens.plans.publish import in_one_file, new_table_folder, scratch_table, table_folder, turn_table, write_table
 from profitlens.sources.tables import SourceFrames, SourceLocation, load_sources
 
 #: What a refreshed report remembers of each order change that it has counted.
@@ -43,7 +43,7 @@ def store_run(report: DataFrame, table: str, run: str, path: str) -> None:
         location = path.replace("'", "\\'")
         spark.sql(f"CREATE TABLE {table} ({columns}, run STRING) USING parquet PARTITIONED BY (run) LOCATION '{location}'")
     version = run.replace("'", "\\'")
-    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (run = '{version}') SELECT * FROM {{report}}", report=report.coalesce(1))
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (run = '{version}') SELECT * FROM {{report}}", report=in_one_file(report))
 
 
 def changes_between_runs(spark: SparkSession, table: str, before: str, after: str) -> DataFrame:
@@ -78,7 +78,7 @@ def _write_state(totals: DataFrame, counted: DataFrame, table: str, path: str |
     """Store totals and counted changes in one new folder, then turn the table to the totals: both count from then on."""
     folder = new_table_folder(totals.sparkSession, table, path)
     counted.write.parquet(f"{folder}/counted")
-    totals.coalesce(1).write.parquet(f"{folder}/totals")
+    in_one_file(totals).write.parquet(f"{folder}/totals")
     turn_table(totals.sparkSession, table, f"{folder}/totals", totals.dtypes, "parquet")
 
 

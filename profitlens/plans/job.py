@@ -28,7 +28,15 @@ from profitlens.operators.reports import profit_by_nation_year
 from profitlens.operators.strategy import FACT_JOIN_STRATEGIES
 from profitlens.plans.chain import ChainOptions, profit_lines
 from profitlens.plans.inputs import publish_folder
-from profitlens.plans.publish import materialize, scratch_table, stored_layout, table_format, write_report, write_report_files
+from profitlens.plans.publish import (
+    in_one_file,
+    materialize,
+    scratch_table,
+    stored_layout,
+    table_format,
+    write_report,
+    write_report_files,
+)
 from profitlens.plans.profit_reports import profit_by_nation_year as report_at
 from profitlens.sources.checks import require_source_columns, source_row_counts
 from profitlens.sources.tables import SourceFrames, SourceLocation, load_sources
@@ -157,7 +165,7 @@ def profit_report_cached(spark: SparkSession, source: SourceLocation | str, word
     try:
         source_row_counts(sources).collect()
         report = profit_by_nation_year(profit_lines(sources, ChainOptions(word=word)))
-        return materialize(report.coalesce(1), "cached-report")
+        return materialize(in_one_file(report), "cached-report")
     finally:
         release(sources)
 

@@ -1,9 +1,8 @@
 """Storing reports: a compact, unpartitioned table replaced wholly on each write.
 
 Reports hold one row per nation and year, a few kilobytes. Partitioning them
-would only create tiny files, so they are written as one data file:
-``coalesce(1)`` sits above the last shuffle, so scans, joins and partial
-aggregation still run in parallel and only the final few rows meet in one task.
+would only create tiny files, so they are written as one data file. Scans, joins
+and the whole aggregation run in parallel; only the finished rows meet in one task.
 """
 
 from __future__ import annotations
@@ -27,10 +26,19 @@ def new_table_folder(spark: SparkSession, table: str, path: str | None = None) -
     return f"{path.rstrip('/')}/report-{uuid.uuid4().hex}"
 
 
+def in_one_file(report: DataFrame) -> DataFrame:
+    """``report`` in one partition, which is written as one file.
+
+    Its rows are shuffled once more, so each partition is still computed by a task of its
+    own. ``coalesce(1)`` would compute all of them in one task, with the memory of all.
+    """
+    return report.repartition(1)
+
+
 def write_report_files(report: DataFrame, table: str, path: str | None = None, output_format: str | None = None) -> str:
     """Write ``report`` as one file to a new folder for ``table``; return the folder. The table is left as it is."""
     folder = new_table_folder(report.sparkSession, table, path)
-    writer = report.coalesce(1).write
+    writer = in_one_file(report).write
     (writer.format(output_format) if output_format else writer).save(folder)
     return folder
 
@@ -79,7 +87,7 @@ def write_report(report: DataFrame, table: str, path: str | None = None, output_
     spark = report.sparkSession
     kind = (output_format or spark.conf.get("spark.sql.sources.default")).lower()
     if kind not in FILE_FORMATS:
-        writer = report.coalesce(1).write.mode("overwrite").format(kind)
+        writer = in_one_file(report).write.mode("overwrite").format(kind)
         (writer.option("path", path) if path else writer).saveAsTable(table)
         return
     folder = write_report_files(report, table, path, kind)

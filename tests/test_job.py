@@ -6,6 +6,7 @@ import uuid
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
 from profitlens.plans import inputs, job, stages
 from profitlens.plans.publish import stored_layout, write_report, write_report_files
@@ -104,6 +105,17 @@ def test_overwrite_replaces_rows_and_empty_report_leaves_an_empty_table(spark, e
     assert emptied.dtypes == [("s_nationkey", "int"), ("n_name", "string"), ("order_year", "int"), ("total_profit", "decimal(38,4)")]
 
 
+def test_partitions_of_a_report_are_computed_in_a_task_each_and_stored_in_one_file(spark):
+    def with_task(batches):
+        for batch in batches:
+            yield batch.assign(task=TaskContext.get().taskAttemptId())
+
+    table, path = new_target(spark)
+    write_report(spark.range(0, 8, 1, 4).mapInPandas(with_task, "id long, task long"), table, path)
+    assert stored_layout(spark, table).first()[:2] == (8, 1)
+    assert spark.table(table).select("task").distinct().count() == 4
+
+
 def test_missing_column_stops_before_reading(spark, edge_dir, tmp_path):
     folder = str(tmp_path)
     for table in ("part_catalog", "suppliers", "nation_codes", "order_lines", "order_headers"):
