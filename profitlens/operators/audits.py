@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profitlens.functions.measures import name_contains, whole_days_between
+from profitlens.operators.facts import counted_copies
 
 LINE_IDENTITY = ("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber")
 
@@ -23,10 +24,9 @@ def duplicate_rows(df: DataFrame, report_columns: Sequence[str]) -> DataFrame:
 
     Returns ``report_columns`` of each group and ``copies``, its size. Copies are
     counted within each task first, so many copies of one row cost no more than one.
+    Tasks keep only these columns and a fingerprint of the others.
     """
-    columns = [F.col(f"`{c}`") for c in df.columns]
-    grouped = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    return grouped.select(*report_columns, "copies")
+    return counted_copies(df, report_columns, "copies").where(F.col("copies") > 1)
 
 
 def duplicate_lines(lineitem: DataFrame) -> DataFrame:

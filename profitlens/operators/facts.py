@@ -43,24 +43,37 @@ def join_lines(
     lines = lineitem.select("l_orderkey", "l_partkey", "l_suppkey", "l_extendedprice", "l_discount", "l_quantity", *line_columns)
     dim, taken = choose_broadcast(dimension, strategy, broadcast_limit)
     if taken == "planner" and part_keys is not None:
-        keys, taken = choose_broadcast(part_keys.toDF("_matching"), "auto", broadcast_limit)
-        if taken == "broadcast":
-            lines = lines.join(keys, F.col("l_partkey") == F.col("_matching"), "left_semi")
+        lines = lines_of_parts(lines, part_keys, broadcast_limit)
     on = (F.col("l_partkey") == F.col("p_partkey")) & (F.col("l_suppkey") == F.col("ps_suppkey"))
     return lines.join(dim, on, "inner").select(*dimension.columns, *LINE_MEASURES, *line_columns)
 
 
+def lines_of_parts(lines: DataFrame, part_keys: DataFrame, broadcast_limit: int | None = None) -> DataFrame:
+    """The lines of the parts in ``part_keys`` (one column) when these keys can be broadcast, else all lines."""
+    keys, taken = choose_broadcast(part_keys.toDF("_matching"), "auto", broadcast_limit)
+    return lines.join(keys, F.col("l_partkey") == F.col("_matching"), "left_semi") if taken == "broadcast" else lines
+
+
+def with_fingerprint(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of each row, and in ``_rest`` a 64-bit fingerprint of all its other columns."""
+    rest = [F.col(f"`{c}`") for c in rows.columns if c not in columns]
+    fingerprint = F.xxhash64(*rest, *[c.isNull() for c in rest]) if rest else F.lit(0).cast("long")
+    return rows.select(*columns, fingerprint.alias("_rest"))
+
+
+def count_equal(told: DataFrame, copies: str) -> DataFrame:
+    """Each different row of ``with_fingerprint`` once, without its fingerprint, and in ``copies`` how often it is there."""
+    return told.groupBy(*told.columns).agg(F.count(F.lit(1)).alias(copies)).drop("_rest")
+
+
 def counted_copies(rows: DataFrame, columns: Sequence[str], copies: str) -> DataFrame:
     """``columns`` of each different row, and in ``copies`` how often that row is stored.
 
     Rows are copies when they are equal in every column, NULL equal to NULL. The columns
     that are not asked for are compared by a 64-bit fingerprint, so whole rows are never
-    shuffled, and copies are counted within each task first.
+    shuffled or kept in memory, and copies are counted within each task first.
     """
-    rest = [F.col(f"`{c}`") for c in rows.columns if c not in columns]
-    fingerprint = F.xxhash64(*rest, *[c.isNull() for c in rest]) if rest else F.lit(0)
-    told = rows.select(*columns, fingerprint.alias("_rest"))
-    return told.groupBy(*columns, "_rest").agg(F.count(F.lit(1)).alias(copies)).drop("_rest")
+    return count_equal(with_fingerprint(rows, columns), copies)
 
 
 def with_order_date(

@@ -104,3 +104,15 @@ def test_tables_stored_by_order_are_joined_in_place(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "SortMergeJoin" in text
     assert "hashpartitioning(l_orderkey" not in text and "hashpartitioning(o_orderkey" not in text
+
+
+def test_copies_are_counted_without_moving_whole_lines(spark, sf001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables that are large
+    try:
+        for fn in (audit_reports.duplicate_lines,):
+            moved = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", formatted(fn(spark, sf001)))
+            assert any("l_partkey" in columns for columns in moved), fn.__name__
+            assert not any("l_comment" in columns for columns in moved), fn.__name__
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
