@@ -13,7 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profitlens.operators.facts import LINE_MEASURES, counted_copies, join_lines, with_order_date, with_profit
+from profitlens.operators.facts import (
+    LINE_MEASURES,
+    count_equal,
+    counted_copies,
+    join_lines,
+    lines_of_parts,
+    with_fingerprint,
+    with_order_date,
+    with_profit,
+)
 from profitlens.operators.strategy import choose_broadcast
 from profitlens.operators.supply import matching_parts, supply_dimension, word_supply_dimension
 from profitlens.sources.tables import SourceFrames
@@ -72,16 +81,21 @@ def distinct_copy_profit_lines(src: SourceFrames, opts: ChainOptions) -> DataFra
     """Profit lines in which exact copies of order lines and of order headers stand once.
 
     ``copies`` tells how often the plain report counts the line. Only lines whose
-    (part, supplier) pair is in the dimension are compared: a semi-join (broadcast
-    when the measured pairs fit) keeps them first, so the full line table is never
-    shuffled for it. Offers keep their copies, as in the report.
+    (part, supplier) pair is in the dimension are compared. When the measured pairs
+    fit, they are broadcast and no line is shuffled for it. Otherwise the lines are
+    reduced to those of matching parts, if these fit, and shuffled with the needed
+    columns and a fingerprint of the others. Offers keep their copies, as in the report.
     """
     dim = dimension_of(src, opts)
     pairs = dim.select(F.col("p_partkey").alias("_pk"), F.col("ps_suppkey").alias("_sk")).distinct()
-    pairs_side, _ = choose_broadcast(pairs, opts.strategy)
+    pairs_side, taken = choose_broadcast(pairs, opts.strategy)
     on = (F.col("l_partkey") == F.col("_pk")) & (F.col("l_suppkey") == F.col("_sk"))
     needed = list(dict.fromkeys([*LINE_MEASURES, "l_suppkey", *opts.line_columns]))
-    lines = counted_copies(src.lineitem.join(pairs_side, on, "left_semi"), needed, "_line_copies")
+    part_keys = _part_keys(src, opts)
+    lines = src.lineitem if taken != "planner" or part_keys is None else lines_of_parts(src.lineitem, part_keys)
+    # each pair is there once, so the inner join keeps lines as a semi-join would; Spark would run that before the fingerprint
+    found = with_fingerprint(lines, needed).join(pairs_side, on, "left_semi" if taken == "broadcast" else "inner")
+    lines = count_equal(found.drop("_pk", "_sk"), "_line_copies")
     orders = counted_copies(src.orders, ["o_orderkey", "o_orderdate"], "_order_copies")
     matched = join_lines(dim, lines, opts.strategy, (*opts.line_columns, "_line_copies"))
     dated = with_profit(with_order_date(matched, orders, opts.line_columns, ["_order_copies"]))

@@ -6,6 +6,8 @@ from decimal import Decimal
 
 from profitlens.operators.facts import counted_copies
 from profitlens.operators.reports import copy_inflation
+from profitlens.plans.profit_reports import profit_copy_inflation
+from tests.rowsets import diff_rows, spark_rows
 
 
 def test_only_rows_equal_in_every_column_are_copies(spark):
@@ -29,3 +31,15 @@ def test_totals_with_and_without_copies(spark):
         (1, "A", 1995, Decimal("1.5000"), Decimal("6.5000"), "changed"),
         (3, "C", None, Decimal("0.0001"), Decimal("0.0002"), "changed"),
     ]
+
+
+def test_copies_count_the_same_however_the_lines_are_joined(spark, edge_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    want = spark_rows(profit_copy_inflation(spark, edge_dir))
+    assert want
+    try:
+        for most in ("-1", "150", "250"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+            assert diff_rows(spark_rows(profit_copy_inflation(spark, edge_dir)), want) == [], most
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -12,7 +12,7 @@ from profitlens.operators.strategy import measure_frame
 from profitlens.operators.supply import matching_parts
 from profitlens.plans import audit_reports, profit_reports
 from profitlens.plans.by_order import store_by_order
-from profitlens.plans.chain import ChainOptions, dimension_of, profit_lines
+from profitlens.plans.chain import ChainOptions, dimension_of, distinct_copy_profit_lines, profit_lines
 from profitlens.sources.tables import load_sources
 
 
@@ -110,9 +110,21 @@ def test_copies_are_counted_without_moving_whole_lines(spark, sf001):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables that are large
     try:
-        for fn in (audit_reports.duplicate_lines,):
+        for fn in (audit_reports.duplicate_lines, profit_reports.profit_copy_inflation):
             moved = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", formatted(fn(spark, sf001)))
             assert any("l_partkey" in columns for columns in moved), fn.__name__
             assert not any("l_comment" in columns for columns in moved), fn.__name__
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_lines_are_reduced_to_matching_parts_before_copies_are_counted(spark, sf001):
+    src, opts = load_sources(spark, sf001), ChainOptions(part_name=False)
+    pairs = dimension_of(src, opts).select("p_partkey", "ps_suppkey").distinct()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(measure_frame(pairs).bytes - 1))
+    try:
+        text = formatted(distinct_copy_profit_lines(src, opts))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert re.search(r"BroadcastHashJoin\nLeft keys \[1\]: \[l_partkey#\d+L\]\nRight keys \[1\]: \[_matching#\d+L\]\nJoin type: LeftSemi", text)
