@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from profitlens.operators.facts import counted_copies
 from profitlens.operators.reports import copy_inflation
-from profitlens.plans.profit_reports import profit_copy_inflation
+from profitlens.plans.profit_reports import profit_by_nation_year_deduplicated, profit_copy_inflation
 from tests.rowsets import diff_rows, spark_rows
 
 
@@ -35,11 +35,13 @@ def test_totals_with_and_without_copies(spark):
 
 def test_copies_count_the_same_however_the_lines_are_joined(spark, edge_dir):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    want = spark_rows(profit_copy_inflation(spark, edge_dir))
-    assert want
     try:
-        for most in ("-1", "150", "250"):
-            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
-            assert diff_rows(spark_rows(profit_copy_inflation(spark, edge_dir)), want) == [], most
+        for report in (profit_copy_inflation, profit_by_nation_year_deduplicated):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+            want = spark_rows(report(spark, edge_dir))
+            assert want
+            for most in ("-1", "150", "250"):
+                spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+                assert diff_rows(spark_rows(report(spark, edge_dir)), want) == [], (report.__name__, most)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -110,7 +110,7 @@ def test_copies_are_counted_without_moving_whole_lines(spark, sf001):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables that are large
     try:
-        for fn in (audit_reports.duplicate_lines, profit_reports.profit_copy_inflation):
+        for fn in (audit_reports.duplicate_lines, profit_reports.profit_copy_inflation, profit_reports.profit_by_nation_year_deduplicated):
             moved = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", formatted(fn(spark, sf001)))
             assert any("l_partkey" in columns for columns in moved), fn.__name__
             assert not any("l_comment" in columns for columns in moved), fn.__name__
