@@ -5,8 +5,9 @@ dimension of matching offers is usually small. When the measured dimension
 fits the broadcast threshold it is broadcast and the lines are only streamed
 through a hash lookup: no shuffle of the largest table. Otherwise both sides
 are shuffled on (part, supplier) and adaptive execution splits any hot key. The
-keys of the matching parts are far smaller than their offers; when they fit, they
-are broadcast first, so only lines of matching parts reach that shuffle.
+keys of the matching parts are far smaller than their offers; they are broadcast
+first, as a table of marked bits when they don't fit as they are, so few lines of
+other parts reach that shuffle.
 The order join then sees only the matched lines; order headers are never
 broadcast by us, since they grow with the data.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profitlens.functions.measures import profit_margin, revenue, supply_cost
-from profitlens.operators.strategy import choose_broadcast
+from profitlens.operators.strategy import choose_broadcast, with_likely_keys
 
 LINE_MEASURES = ("l_orderkey", "l_partkey", "l_extendedprice", "l_discount", "l_quantity")
 
@@ -49,9 +50,15 @@ def join_lines(
 
 
 def lines_of_parts(lines: DataFrame, part_keys: DataFrame, broadcast_limit: int | None = None) -> DataFrame:
-    """The lines of the parts in ``part_keys`` (one column) when these keys can be broadcast, else all lines."""
+    """The lines of the parts in ``part_keys`` (one column), to be joined to these parts later.
+
+    When the keys are too many to broadcast, some lines of other parts stay; when
+    broadcasting is off, all do.
+    """
     keys, taken = choose_broadcast(part_keys.toDF("_matching"), "auto", broadcast_limit)
-    return lines.join(keys, F.col("l_partkey") == F.col("_matching"), "left_semi") if taken == "broadcast" else lines
+    if taken == "broadcast":
+        return lines.join(keys, F.col("l_partkey") == F.col("_matching"), "left_semi")
+    return with_likely_keys(lines, "l_partkey", keys, broadcast_limit)
 
 
 def with_fingerprint(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 
 FACT_JOIN_STRATEGIES = ("auto", "broadcast", "shuffle")
 
+_GROUP_WORDS = 16  # 64-bit words in a row of the table of bits
+_GROUP_BYTES = 56 + 8 * _GROUP_WORDS  # in-memory bytes of such a row: key, array header and hash entry besides the words
 _UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
 
 
@@ -122,6 +124,34 @@ def choose_broadcast(
     return small, "planner"
 
 
+def with_likely_keys(rows: DataFrame, column: str, keys: DataFrame, limit: int | None = None) -> DataFrame:
+    """The rows whose ``column`` is in ``keys`` (one column) and some others, for an exact join to follow.
+
+    For keys that are too many to broadcast. Each key marks one bit, chosen by its hash,
+    in a table of bits that takes at most ``limit`` bytes (default: the session's
+    broadcast threshold). The table is broadcast, and rows whose bit is not marked are
+    dropped. The more keys, the more other rows stay; a row with a listed key always does.
+    """
+    cap = broadcast_limit(rows.sparkSession) if limit is None else limit
+    groups = cap // _GROUP_BYTES
+    if groups <= 0:
+        return rows
+
+    def place(key: Column) -> tuple[Column, Column, Column]:
+        hashed = F.xxhash64(key.try_cast("long"))  # equal keys of different integer types get the same bit
+        bit = F.shiftrightunsigned(hashed, 54).cast("int")  # 0 to 1023
+        return F.pmod(hashed, F.lit(groups)), F.shiftright(bit, 6), bit.bitwiseAND(63)
+
+    group, word, bit = place(F.col(f"`{keys.columns[0]}`"))
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    marks = keys.select(group.alias("_group"), word.alias("_word"), mark.alias("_mark")).repartition("_group")
+    words = [F.bit_or(F.when(F.col("_word") == i, F.col("_mark"))) for i in range(_GROUP_WORDS)]
+    marked = marks.groupBy("_group").agg(F.array(*words).alias("_words"))
+    group, word, bit = place(F.col(f"`{column}`"))
+    on = (group == F.col("_group")) & (F.getbit(F.get("_words", word), bit) == 1)
+    return rows.join(F.broadcast(marked), on, "left_semi")
+
+
 def top_k_per_group(
     df: DataFrame,
     group_cols: list[str],

@@ -83,8 +83,8 @@ def distinct_copy_profit_lines(src: SourceFrames, opts: ChainOptions) -> DataFra
     ``copies`` tells how often the plain report counts the line. Only lines whose
     (part, supplier) pair is in the dimension are compared. When the measured pairs
     fit, they are broadcast and no line is shuffled for it. Otherwise the lines are
-    reduced to those of matching parts, if these fit, and shuffled with the needed
-    columns and a fingerprint of the others. Offers keep their copies, as in the report.
+    reduced to those of matching parts and few others, and shuffled with the needed
+    columns and a fingerprint of the rest. Offers keep their copies, as in the report.
     """
     dim = dimension_of(src, opts)
     pairs = dim.select(F.col("p_partkey").alias("_pk"), F.col("ps_suppkey").alias("_sk")).distinct()
@@ -97,7 +97,8 @@ def distinct_copy_profit_lines(src: SourceFrames, opts: ChainOptions) -> DataFra
     found = with_fingerprint(lines, needed).join(pairs_side, on, "left_semi" if taken == "broadcast" else "inner")
     lines = count_equal(found.drop("_pk", "_sk"), "_line_copies")
     orders = counted_copies(src.orders, ["o_orderkey", "o_orderdate"], "_order_copies")
-    matched = join_lines(dim, lines, opts.strategy, (*opts.line_columns, "_line_copies"))
+    limit = 0 if taken == "planner" else None  # the dimension is never smaller than its pairs, so it needs no measuring
+    matched = join_lines(dim, lines, opts.strategy, (*opts.line_columns, "_line_copies"), limit)
     dated = with_profit(with_order_date(matched, orders, opts.line_columns, ["_order_copies"]))
     return dated.withColumn("copies", F.col("_line_copies") * F.col("_order_copies")).drop("_line_copies", "_order_copies")
 

@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from profitlens.operators.audits import duplicate_rows
+from profitlens.operators.facts import lines_of_parts
 from profitlens.operators.strategy import choose_broadcast, fits_within, measure_frame, parse_bytes, top_k_per_group
 
 
@@ -64,6 +65,19 @@ def test_auto_broadcasts_only_within_the_limit(spark):
     assert taken == "planner"
 
 
+def test_lines_are_reduced_by_parts_that_are_too_many_to_broadcast(spark):
+    parts = spark.range(0, 200_000, 20).selectExpr("cast(id - 1000 as int) as p_partkey")
+    lines = spark.range(200_000).selectExpr("if(id % 1000 = 7, null, id - 1000) as l_partkey", "id as l_orderkey")
+    limit = 100_000  # the keys take more
+    assert not fits_within(parts, limit)
+    kept = lines_of_parts(lines, parts, limit)
+    assert kept.columns == lines.columns
+    assert kept.join(parts, F.col("l_partkey") == F.col("p_partkey")).count() == 10_000  # no line of a listed part is lost
+    assert kept.count() < 30_000
+    assert kept.distinct().count() == kept.count()
+    assert lines_of_parts(lines, parts, 0).count() == 200_000
+
+
 def test_duplicate_rows_treat_nulls_as_equal(spark):
     df = spark.createDataFrame(
         [(1, None, "a"), (1, None, "a"), (1, None, "b"), (2, 5, None), (2, 5, None), (2, 5, None), (3, 1, "c")],
