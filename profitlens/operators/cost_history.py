offer_cost_history: compute each offer's runs of days once

Symptom: Turning 1.3 million cost records into a history takes 18,800 CPU seconds per GB, nearly all of it in the stage that builds the runs.
Evidence: Inlining the runs makes the optimizer test first that an offer has any. That filter repeats the whole calculation, and within it the search for the latest record once for each pair of days.
Fix: Every offer here has a run, so the runs are inlined without that test. The latest record of a day is also searched once, not once for its presence and once for its cost.
Effect: at 1 GB of input CPU 1283 -> 241 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 92 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 6791 -> 860 s, shuffle 4.47 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 185 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -20,14 +20,14 @@ _NEVER = (1 << 31) - 1
 _DIMENSION = ("p_partkey", "ps_suppkey", "s_nationkey", "n_name")
 
 
-def _runs(periods: Column) -> Column:
-    """Runs of days with equal cost, in order, from one offer's ``(costkey, first, after, cost)`` periods."""
+def _pieces(periods: Column) -> Column:
+    """The days on which one offer's ``(costkey, first, after, cost)`` periods begin or end, in order, each with the ``latest`` that covers it."""
     begun, ended = F.transform(periods, lambda p: p["first"]), F.transform(periods, lambda p: p["after"])
     days = F.array_sort(F.array_distinct(F.concat(begun, ended)))
 
     def piece(day: Column) -> Column:
         on_day = F.array_max(F.filter(periods, lambda p: (p["first"] <= day) & (day < p["after"])))
-        return F.struct(day.alias("first"), on_day.isNotNull().alias("covered"), on_day["cost"].alias("cost"))
+        return F.struct(day.alias("first"), on_day.alias("latest"))
 
     return F.transform(days, piece)
 
@@ -49,11 +49,11 @@ def cost_runs(costs: DataFrame) -> DataFrame:
     )
     period = F.struct("latest.costkey", "first", "after", "latest.cost")
     offers = distinct.groupBy("oc_partkey", "oc_suppkey").agg(F.collect_list(period).alias("periods"))
-    pieces = offers.select("oc_partkey", "oc_suppkey", _runs(F.col("periods")).alias("pieces"))
+    pieces = offers.select("oc_partkey", "oc_suppkey", _pieces(F.col("periods")).alias("pieces"))
 
     def begins(piece: Column, i: Column) -> Column:
-        before = F.get("pieces", i - 1)
-        return (i == 0) | (piece["covered"] != before["covered"]) | ~piece["cost"].eqNullSafe(before["cost"])
+        latest, before = piece["latest"], F.get("pieces", i - 1)["latest"]
+        return (i == 0) | (latest.isNull() != before.isNull()) | ~latest["cost"].eqNullSafe(before["cost"])
 
     heads = pieces.withColumn("heads", F.filter("pieces", begins))
 
@@ -63,8 +63,8 @@ def cost_runs(costs: DataFrame) -> DataFrame:
         return F.struct(
             F.date_from_unix_date(head["first"]).alias("valid_from"),
             F.when(after < _NEVER, F.date_from_unix_date(after - 1)).alias("valid_to"),
-            head["cost"].alias("supply_cost"),
-            head["covered"].alias("covered"),
+            head["latest"]["cost"].alias("supply_cost"),
+            head["latest"].isNotNull().alias("covered"),
         )
 
     runs = heads.withColumn("runs", F.filter(F.transform("heads", run), lambda r: r["covered"]))
@@ -73,7 +73,8 @@ def cost_runs(costs: DataFrame) -> DataFrame:
 
 def cost_history(costs: DataFrame) -> DataFrame:
     """One row per offer and longest run of days with one cost; ``valid_to`` is NULL for a run without an end."""
-    return cost_runs(costs).select("oc_partkey", "oc_suppkey", F.inline("runs"))
+    # every offer here has a run; a plain inline would first compute all runs once more, to test that
+    return cost_runs(costs).select("oc_partkey", "oc_suppkey", F.inline_outer("runs"))
 
 
 def lines_at_cost_in_force(

@@ -64,6 +64,28 @@ def test_no_records_no_history(spark):
         assert cost_history(spark.createDataFrame(rows, DECLARED_SCHEMAS["offer_costs"])).count() == 0
 
 
+def test_history_of_odd_records(spark):
+    rows = [
+        (1, None, 5, day(0), day(9), Decimal(1)), (2, None, 5, day(5), None, Decimal(2)),  # offers without a part or a supplier
+        (3, 5, None, day(0), day(1), None),
+        (4, 6, 6, None, day(9), Decimal(9)),  # covers no day
+        (5, 7, 7, day(0), day(3), Decimal(3)), (5, 7, 7, day(0), day(3), Decimal(4)), (5, 7, 7, day(0), day(3), None),  # one key for three records
+        (None, 8, 8, day(0), day(3), Decimal(5)), (1, 8, 8, day(2), day(3), Decimal(6)),
+    ]
+    got = {tuple(r) for r in cost_history(spark.createDataFrame(rows, DECLARED_SCHEMAS["offer_costs"])).collect()}
+    assert got == {
+        (None, 5, day(0), day(4), Decimal(1)), (None, 5, day(5), None, Decimal(2)),
+        (5, None, day(0), day(1), None),
+        (7, 7, day(0), day(3), Decimal(4)),
+        (8, 8, day(0), day(1), Decimal(5)), (8, 8, day(2), day(3), Decimal(6)),
+    }
+
+
+def test_history_searches_the_records_of_a_day_once(spark):
+    history = cost_history(spark.createDataFrame(made_up_periods(), DECLARED_SCHEMAS["offer_costs"]))
+    assert history._jdf.queryExecution().optimizedPlan().toString().count("array_max(") == 1
+
+
 def test_lines_are_priced_at_the_cost_of_their_day(spark, edge_dir):
     rows, src = made_up_periods(), load_sources(spark, edge_dir)
     dates = [(100 + n, day(n)) for n in range(DAYS + 20)] + [(999, None), (105, day(5))]
