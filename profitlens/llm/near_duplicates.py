@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from profitlens.llm.components import connected_components
 from profitlens.llm.tables import read_table, stored
 from profitlens.llm.words import find_words, mixed, shingles, slices, utf8
+from profitlens.operators.strategy import with_likely_keys
 
 #: Fragments in which overlaps are counted.
 OVERLAP_FRAGMENTS = 8
@@ -179,9 +180,14 @@ def set_fragments(documents: DataFrame, width: int) -> DataFrame:
 
 
 def linked_pairs(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b, size_a, size_b)`` that are alike: overlaps counted in each fragment, then summed."""
-    left = fragments.where(F.size("grams") > 0).toDF("a", "fragment", "grams_a")
-    right = fragments.where(F.size("grams") > 0).toDF("b", "fragment", "grams_b")
+    """The pairs ``(a, b, size_a, size_b)`` that are alike: overlaps counted in each fragment, then summed.
+
+    The pairs are stored first, so only the sets of documents in a pair, and few others, are shuffled.
+    """
+    pairs = stored(pairs, "pairs")
+    ends = pairs.select("a").union(pairs.select("b"))
+    held = with_likely_keys(fragments.where(F.size("grams") > 0), "doc_id", ends)
+    left, right = held.toDF("a", "fragment", "grams_a"), held.toDF("b", "fragment", "grams_b")
     shared = F.size(F.array_intersect("grams_a", "grams_b")).cast("long")
     overlaps = (
         pairs.join(left, "a")
@@ -297,8 +303,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     classes = stored(classes, "classes")
 
     open_ids = may_have_partners(documents, sets, width, percent)
-    open_ids = open_ids.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    near = stored(documents.join(open_ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near")
+    open_ids = stored(open_ids.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"), "open")
+    likely = with_likely_keys(documents, "doc_id", open_ids)  # most other texts are dropped before the shuffle
+    near = stored(likely.repartition("doc_id").join(open_ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near")
     signed = _per_shingle(near, width, "signature", lambda s: np.concatenate([s[:0], *set_signatures(s, percent)]))
     met = signed.groupBy("signature").agg(F.count("*").alias("met")).where("met > 1")
     company = stored(signed.join(met, "signature"), "met")

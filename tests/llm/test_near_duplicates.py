@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from profitlens.llm.near_duplicates import near_duplicates
+from profitlens.llm.near_duplicates import linked_pairs, near_duplicates
 
 
 def made_up_texts() -> dict[int, str | None]:
@@ -69,3 +69,22 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, width, percent):
 
 def test_no_documents_no_groups(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_rows_with_a_repeated_id_or_without_one(spark):
+    texts = made_up_texts()
+    want = {r[0]: r for r in compared(texts, 5, 80)}
+    rows = [*texts.items(), (0, texts[0]), (1001, texts[1001]), (None, texts[3]), (None, "a text of its own, without an id"), (None, None)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    odd = [want[0], want[1001], (None, *want[3][1:]), (None, 4, None), (None, 0, None)]
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, [*want.values(), *odd]))
+
+
+def test_only_sets_of_documents_in_a_pair_are_shuffled(spark):
+    sets = [(i, fragment, list(range(40 * fragment + i % 2, 40 * fragment + 40))) for i in range(2000) for fragment in range(2)]
+    fragments = spark.createDataFrame(sets, "doc_id long, fragment int, grams array<long>")
+    pairs = spark.createDataFrame([(1, 3, 78, 78), (2, 5, 80, 78)], "a long, b long, size_a long, size_b long")
+    links = linked_pairs(pairs, fragments, 98)
+    assert [tuple(r) for r in links.collect()] == [(1, 3)]
+    # the sets of both ends are filtered by id before they are shuffled
+    assert links._jdf.queryExecution().executedPlan().toString().count("LeftSemi") >= 2
